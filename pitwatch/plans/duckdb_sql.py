@@ -103,13 +103,18 @@ fleet AS (
 
 WEATHER_CTE = r"""
 payloads AS (SELECT DISTINCT * FROM weather_payloads),
-usable AS (
+valid AS (
   SELECT payload_id, fetched_at,
-         CAST(json_extract(body, '$.daily.time') AS VARCHAR[]) AS times,
-         CAST(json_extract(body, '$.daily.temperature_2m_mean') AS DOUBLE[]) AS temps,
-         CAST(json_extract(body, '$.daily.precipitation_sum') AS DOUBLE[]) AS precs
+         CASE WHEN http_status = 200 AND json_valid(body) AND starts_with(ltrim(body), '{')
+              THEN body END AS b
   FROM payloads
-  WHERE http_status = 200 AND json_valid(body) AND starts_with(ltrim(body), '{')
+),
+usable AS (
+  SELECT payload_id, fetched_at,
+         CAST(json_extract(b, '$.daily.time') AS VARCHAR[]) AS times,
+         CAST(json_extract(b, '$.daily.temperature_2m_mean') AS DOUBLE[]) AS temps,
+         CAST(json_extract(b, '$.daily.precipitation_sum') AS DOUBLE[]) AS precs
+  FROM valid WHERE b IS NOT NULL
 ),
 ok AS (
   SELECT * FROM usable
@@ -307,3 +312,287 @@ g AS (SELECT *, sum(chg) OVER (PARTITION BY equipment_id ORDER BY rn) AS grp FRO
 SELECT equipment_id, any_value(status) AS status, min(reading_ts) AS run_start,
        max(reading_ts) AS run_end, count(*) AS readings
 FROM g GROUP BY equipment_id, grp"""
+
+_NORMALISED_TUPLES = """,
+ntuples AS (
+  SELECT DISTINCT file_name, exported_at, date, mine_id,
+         upper(substr(trim(shift), 1, 1)) || lower(substr(trim(shift), 2)) AS shift,
+         tons_extracted, quality_grade
+  FROM tuples
+)"""
+
+DUMP_STATEMENT_AUDIT = r"""
+WITH stmts AS (
+  SELECT file_name, stmt_no, any_value(statement) AS statement, count(*) AS copies
+  FROM dump_statements GROUP BY file_name, stmt_no
+),
+k AS (
+  SELECT file_name, copies,
+    CASE
+      WHEN regexp_matches(statement, '(?s)^\s*(--|/\*)') THEN 'comment'
+      WHEN regexp_extract(statement,
+             '(?s)^\s*(?i:insert)\s+(?i:into)\s+`?([A-Za-z0-9_$]+)`?\s*(\([^)]*\))?\s*(?i:values)\s*(.*)$', 1)
+           = 'production_logs' THEN 'production_insert'
+      WHEN regexp_matches(statement, '(?s)^\s*(?i:insert)\s') THEN 'other_insert'
+      ELSE 'other' END AS kind,
+    len(regexp_extract_all(regexp_extract(statement,
+             '(?s)^\s*(?i:insert)\s+(?i:into)\s+`?([A-Za-z0-9_$]+)`?\s*(\([^)]*\))?\s*(?i:values)\s*(.*)$', 3),
+             '\(([^()]*)\)', 1)) AS n
+  FROM stmts
+)
+SELECT file_name, kind, count(*) AS statements,
+       CAST(sum(CASE WHEN kind = 'production_insert' THEN n ELSE 0 END) AS BIGINT) AS tuples,
+       any_value(lt) AS landed_twice
+FROM (SELECT *, bool_or(copies > 1) OVER (PARTITION BY file_name) AS lt FROM k)
+GROUP BY file_name, kind"""
+
+PRODUCTION_CORRECTIONS = "WITH " + PRODUCTION_TUPLES_CTE + _NORMALISED_TUPLES + """,
+o AS (
+  SELECT *, lag(tons_extracted) OVER w AS old_tons, lag(quality_grade) OVER w AS old_grade,
+         row_number() OVER w AS n
+  FROM ntuples WINDOW w AS (PARTITION BY date, mine_id, shift ORDER BY exported_at, file_name)
+)
+SELECT date, mine_id, shift, file_name, CAST(exported_at AS TIMESTAMP) AS exported_at,
+       old_tons, tons_extracted AS new_tons, old_grade, quality_grade AS new_grade
+FROM o WHERE n > 1 AND (old_tons IS DISTINCT FROM tons_extracted OR old_grade IS DISTINCT FROM quality_grade)"""
+
+DUPLICATE_PRODUCTION_RECORDS = "WITH " + PRODUCTION_TUPLES_CTE + _NORMALISED_TUPLES + """
+SELECT date, mine_id, shift, count(DISTINCT file_name) AS files,
+       count(DISTINCT (tons_extracted, quality_grade)) AS value_versions,
+       CAST(min(exported_at) AS TIMESTAMP) AS first_exported_at,
+       CAST(max(exported_at) AS TIMESTAMP) AS last_exported_at
+FROM ntuples GROUP BY date, mine_id, shift HAVING count(DISTINCT file_name) >= 2"""
+
+MISSING_SHIFT_REPORT = "WITH " + CURRENT_PRODUCTION_CTE + """,
+periods AS (SELECT mine_id, min(date) AS f, max(date) AS l FROM current_production GROUP BY mine_id),
+cal AS (SELECT mine_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS date FROM periods),
+seen AS (SELECT date, mine_id, bool_or(shift = 'Day') AS d, bool_or(shift = 'Night') AS n
+         FROM current_production GROUP BY 1, 2)
+SELECT c.date, c.mine_id,
+       CASE WHEN NOT coalesce(d, false) AND NOT coalesce(n, false) THEN 'both'
+            WHEN NOT coalesce(d, false) THEN 'Day' ELSE 'Night' END AS missing_shift
+FROM cal c LEFT JOIN seen s USING (date, mine_id)
+WHERE NOT (coalesce(d, false) AND coalesce(n, false))"""
+
+ORPHAN_PRODUCTION_MINES = "WITH " + CURRENT_PRODUCTION_CTE + """
+SELECT mine_id, count(*) AS rows, min(date) AS first_date, max(date) AS last_date,
+       CAST(coalesce(sum(tons_clamped), 0) AS DECIMAL(20,2)) AS total_tons
+FROM clean WHERE mine_id NOT IN (SELECT mine_id FROM mines) GROUP BY mine_id"""
+
+SHIFT_COMPARISON = "WITH " + CURRENT_PRODUCTION_CTE + """
+SELECT mine_id, strftime(date, '%Y-%m') AS month,
+       count(*) FILTER (WHERE shift = 'Day') AS day_shifts,
+       count(*) FILTER (WHERE shift = 'Night') AS night_shifts,
+       CAST(CASE WHEN count(*) FILTER (WHERE shift = 'Day') > 0
+                 THEN coalesce(sum(tons_clamped) FILTER (WHERE shift = 'Day'), 0) END AS DECIMAL(20,2)) AS day_tons,
+       CAST(CASE WHEN count(*) FILTER (WHERE shift = 'Night') > 0
+                 THEN coalesce(sum(tons_clamped) FILTER (WHERE shift = 'Night'), 0) END AS DECIMAL(20,2)) AS night_tons,
+       avg(CAST(quality_grade AS DOUBLE)) FILTER (WHERE shift = 'Day') AS day_grade,
+       avg(CAST(quality_grade AS DOUBLE)) FILTER (WHERE shift = 'Night') AS night_grade
+FROM clean GROUP BY 1, 2"""
+
+TONNAGE_WEIGHTED_GRADE = "WITH " + CURRENT_PRODUCTION_CTE + """
+SELECT mine_id, strftime(date, '%Y-%m') AS month,
+       CAST(sum(tons_clamped * quality_grade) FILTER (WHERE quality_grade IS NOT NULL AND tons_clamped > 0) AS DOUBLE)
+         / CAST(sum(tons_clamped) FILTER (WHERE quality_grade IS NOT NULL AND tons_clamped > 0) AS DOUBLE)
+         AS weighted_grade,
+       avg(CAST(quality_grade AS DOUBLE)) AS plain_grade
+FROM clean GROUP BY 1, 2"""
+
+PRODUCTION_ZSCORE_ANOMALY = "WITH " + CURRENT_PRODUCTION_CTE + """,
+z AS (SELECT date, mine_id, total_production_daily,
+             (total_production_daily - avg(total_production_daily) OVER (PARTITION BY mine_id))
+               / stddev_pop(total_production_daily) OVER (PARTITION BY mine_id) AS z,
+             stddev_pop(total_production_daily) OVER (PARTITION BY mine_id) AS sd
+      FROM daily)
+SELECT date, mine_id, total_production_daily, z FROM z WHERE sd > 0 AND abs(z) > 3"""
+
+MINE_PRODUCTION_SHARE = "WITH " + CURRENT_PRODUCTION_CTE + """,
+m AS (SELECT strftime(date, '%Y-%m') AS month, mine_id, sum(total_production_daily) AS tons
+      FROM daily GROUP BY 1, 2)
+SELECT month, mine_id, tons,
+       CASE WHEN sum(tons) OVER (PARTITION BY month) <> 0 THEN tons / sum(tons) OVER (PARTITION BY month) END AS share
+FROM m"""
+
+PRODUCTION_MONTH_OVER_MONTH = "WITH " + CURRENT_PRODUCTION_CTE + """,
+m AS (SELECT mine_id, strftime(date, '%Y-%m') AS month, sum(total_production_daily) AS total_tons
+      FROM daily GROUP BY 1, 2)
+SELECT a.mine_id, a.month, a.total_tons, b.total_tons AS prev_tons,
+       CASE WHEN b.total_tons IS NOT NULL AND b.total_tons <> 0
+            THEN (a.total_tons - b.total_tons) / b.total_tons * 100.0 END AS change_pct
+FROM m a LEFT JOIN m b ON a.mine_id = b.mine_id
+  AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+PRODUCTION_BY_MINE_STATUS = "WITH " + CURRENT_PRODUCTION_CTE + """,
+reg AS (SELECT mine_id, upper(substr(trim(operational_status), 1, 1)) || lower(substr(trim(operational_status), 2))
+               AS st FROM mines)
+SELECT CASE WHEN r.mine_id IS NULL THEN 'unregistered' WHEN r.st IS NULL THEN 'unknown' ELSE r.st END
+         AS operational_status,
+       strftime(d.date, '%Y-%m') AS month, count(DISTINCT d.mine_id) AS mines,
+       sum(d.total_production_daily) AS total_tons
+FROM daily d LEFT JOIN reg r USING (mine_id) GROUP BY 1, 2"""
+
+RAIN_VS_DRY_PRODUCTION = "WITH " + CURRENT_PRODUCTION_CTE + "," + WEATHER_CTE + """,
+j AS (SELECT d.mine_id, d.total_production_daily AS t, coalesce(w.precipitation_sum, 0.0) > 0 AS rainy
+      FROM daily d LEFT JOIN weather w USING (date))
+SELECT mine_id, count(*) FILTER (WHERE rainy) AS rainy_days, count(*) FILTER (WHERE NOT rainy) AS dry_days,
+       avg(t) FILTER (WHERE rainy) AS rainy_mean, avg(t) FILTER (WHERE NOT rainy) AS dry_mean,
+       avg(t) FILTER (WHERE rainy) - avg(t) FILTER (WHERE NOT rainy) AS difference
+FROM j GROUP BY mine_id"""
+
+RAIN_LAG_PRODUCTION = "WITH " + CURRENT_PRODUCTION_CTE + "," + WEATHER_CTE + """,
+j AS (SELECT d.mine_id, d.total_production_daily AS t, coalesce(w.precipitation_sum > 0, false) AS after
+      FROM daily d LEFT JOIN weather w ON w.date = d.date - INTERVAL 1 DAY)
+SELECT mine_id, count(*) FILTER (WHERE after) AS after_rain_days, count(*) FILTER (WHERE NOT after) AS other_days,
+       avg(t) FILTER (WHERE after) AS after_rain_mean, avg(t) FILTER (WHERE NOT after) AS other_mean
+FROM j GROUP BY mine_id"""
+
+WEATHER_GAP_DAYS = "WITH " + CURRENT_PRODUCTION_CTE + "," + WEATHER_CTE + """
+SELECT d.date, CASE WHEN w.date IS NULL THEN 'no_weather' ELSE 'null_precipitation' END AS reason
+FROM (SELECT DISTINCT date FROM current_production) d LEFT JOIN weather w USING (date)
+WHERE w.date IS NULL OR w.precipitation_sum IS NULL"""
+
+WEATHER_DAILY_RANGE = "WITH " + CURRENT_PRODUCTION_CTE + "," + WEATHER_CTE + """
+SELECT * FROM weather
+WHERE date >= DATE '2025-05-12' AND date <= (SELECT max(date) FROM current_production)"""
+
+WEATHER_REVISION_DIFF = "WITH " + WEATHER_CTE + """
+SELECT f.date, count(*) AS payloads,
+       count(DISTINCT coalesce(CAST(f.precipitation_sum AS VARCHAR), 'null')) AS versions,
+       min(f.precipitation_sum) AS min_precip, max(f.precipitation_sum) AS max_precip,
+       any_value(w.precipitation_sum) AS final_precip
+FROM flat_ok f LEFT JOIN (SELECT date, precipitation_sum FROM weather) w USING (date)
+GROUP BY f.date HAVING count(DISTINCT coalesce(CAST(f.precipitation_sum AS VARCHAR), 'null')) > 1"""
+
+RAIN_SPELLS = "WITH " + WEATHER_CTE + """,
+r AS (SELECT date, precipitation_sum, date - CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS g
+      FROM weather WHERE precipitation_sum > 0)
+SELECT min(date) AS spell_start, max(date) AS spell_end, count(*) AS days, sum(precipitation_sum) AS total_mm
+FROM r GROUP BY g"""
+
+WEATHER_PAYLOAD_AUDIT = "WITH " + WEATHER_CTE + r""",
+vb AS (
+  SELECT payload_id, fetched_at, http_status,
+         CASE WHEN json_valid(body) AND starts_with(ltrim(body), '{') THEN body END AS b
+  FROM payloads
+),
+st AS (
+  SELECT payload_id, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+    CASE WHEN http_status <> 200 THEN 'http_error'
+         WHEN b IS NULL THEN 'not_json'
+         WHEN json_extract(b, '$.daily.time') IS NULL OR json_extract(b, '$.daily.temperature_2m_mean') IS NULL
+              OR json_extract(b, '$.daily.precipitation_sum') IS NULL THEN 'no_daily'
+         WHEN json_array_length(b, '$.daily.time') <> json_array_length(b, '$.daily.temperature_2m_mean')
+              OR json_array_length(b, '$.daily.time') <> json_array_length(b, '$.daily.precipitation_sum')
+              THEN 'unequal_lengths'
+         ELSE 'ok' END AS status
+  FROM vb
+),
+winners AS (SELECT payload_id, count(*) AS won FROM (
+  SELECT date, payload_id, row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, payload_id DESC) AS rn
+  FROM flat_ok) WHERE rn = 1 GROUP BY payload_id)
+SELECT st.payload_id, st.fetched_at, st.status,
+       CAST(coalesce((SELECT count(DISTINCT date) FROM flat f WHERE f.payload_id = st.payload_id AND f.date IS NOT NULL), 0) AS BIGINT) AS days_kept,
+       CAST(coalesce((SELECT count(*) FROM flat f WHERE f.payload_id = st.payload_id AND f.date IS NULL), 0) AS BIGINT) AS days_bad_date,
+       CAST(coalesce(w.won, 0) AS BIGINT) AS days_won
+FROM st LEFT JOIN winners w USING (payload_id)"""
+
+EQUIPMENT_DOWNTIME = "WITH " + SENSOR_ROWS_CTE + """
+SELECT reading_date AS date, equipment_id, count(*) AS readings,
+       count(*) FILTER (WHERE status = 'active') AS active, count(*) FILTER (WHERE status = 'idle') AS idle,
+       count(*) FILTER (WHERE status = 'maintenance') AS maintenance,
+       count(*) FILTER (WHERE status = 'breakdown') AS breakdown,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('active', 'idle', 'maintenance', 'breakdown')) AS other,
+       (count(*) FILTER (WHERE status IN ('maintenance', 'breakdown'))) / count(*) AS downtime_share
+FROM sensor_rows WHERE equipment_id IS NOT NULL GROUP BY 1, 2"""
+
+FLEET_SIZE_DAILY = "WITH " + SENSOR_ROWS_CTE + """
+SELECT reading_date AS date, count(DISTINCT equipment_id) AS machines_exact,
+       count(DISTINCT CASE WHEN trim(equipment_id) <> '' THEN upper(trim(equipment_id)) END) AS machines_tidied
+FROM sensor_rows WHERE equipment_id IS NOT NULL GROUP BY 1"""
+
+SENSOR_RATE_ANOMALY = "WITH " + SENSOR_ROWS_CTE + """,
+m AS (SELECT date, equipment_id, readings, avg(readings) OVER (PARTITION BY date) AS date_mean FROM machine_day)
+SELECT date, equipment_id, readings, date_mean, readings / date_mean AS ratio FROM m
+WHERE readings > 3 * date_mean"""
+
+FUEL_READING_OUTLIERS = "WITH " + SENSOR_ROWS_CTE + """,
+f AS (SELECT *, CAST(fuel_consumption AS DOUBLE) AS x FROM sensor_rows
+      WHERE equipment_id IS NOT NULL AND fuel_consumption IS NOT NULL),
+z AS (SELECT *, (x - avg(x) OVER (PARTITION BY equipment_id)) / stddev_pop(x) OVER (PARTITION BY equipment_id) AS z,
+             stddev_pop(x) OVER (PARTITION BY equipment_id) AS sd FROM f)
+SELECT source_file, line_no, equipment_id, reading_ts, fuel_consumption, z FROM z WHERE sd > 0 AND abs(z) > 4"""
+
+UTILIZATION_HOURLY_PROFILE = "WITH " + SENSOR_ROWS_CTE + """
+SELECT CAST(hour(reading_ts) AS INTEGER) AS hour, count(*) AS readings,
+       count(*) FILTER (WHERE status = 'active') AS active_readings,
+       count(*) FILTER (WHERE status = 'active') * 100.0 / count(*) AS equipment_utilization
+FROM sensor_rows WHERE equipment_id IS NOT NULL GROUP BY 1"""
+
+SENSOR_QUARANTINE = r"""
+WITH landed AS (SELECT DISTINCT source_file, line_no, timestamp, equipment_id, status, fuel_consumption
+                FROM equipment_sensors),
+c AS (
+  SELECT source_file, line_no,
+    CASE WHEN NOT regexp_matches(coalesce(trim(timestamp), ''),
+                '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+\d{2}:\d{2})?$')
+              OR TRY_CAST(regexp_extract(trim(timestamp), '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                          regexp_extract(trim(timestamp), '[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)', 1) AS TIMESTAMP) IS NULL
+              THEN 'bad_timestamp'
+         WHEN equipment_id IS NULL OR trim(equipment_id) = '' THEN 'missing_equipment'
+         WHEN status IS NULL OR status NOT IN ('active', 'idle', 'maintenance', 'breakdown') THEN 'unknown_status'
+         WHEN TRY_CAST(trim(fuel_consumption) AS DECIMAL(18,4)) IS NULL THEN 'missing_fuel'
+         WHEN TRY_CAST(trim(fuel_consumption) AS DECIMAL(18,4)) < 0 THEN 'negative_fuel' END AS reason
+  FROM landed
+)
+SELECT * FROM c WHERE reason IS NOT NULL"""
+
+SENSOR_FILE_AUDIT = r"""
+WITH l AS (
+  SELECT source_file, line_no, count(*) AS copies,
+    bool_or(TRY_CAST(regexp_extract(trim(timestamp),
+      '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+\d{2}:\d{2})?$', 1) || ' ' ||
+      regexp_extract(trim(timestamp),
+      '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+\d{2}:\d{2})?$', 2) AS TIMESTAMP) IS NULL) AS bad,
+    bool_or(epoch_us(CAST(received_at AS TIMESTAMP)) - epoch_us(TRY_CAST(regexp_extract(trim(timestamp),
+      '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+\d{2}:\d{2})?$', 1) || ' ' ||
+      regexp_extract(trim(timestamp),
+      '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+\d{2}:\d{2})?$', 2) AS TIMESTAMP)) > 3600000000)
+      AS late,
+    min(received_at) AS f, max(received_at) AS l
+  FROM equipment_sensors GROUP BY 1, 2
+)
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE copies > 1) AS repeated_lines,
+       count(*) FILTER (WHERE bad) AS bad_timestamp_lines,
+       count(*) FILTER (WHERE NOT bad AND coalesce(late, false)) AS late_lines,
+       CAST(min(f) AS TIMESTAMP) AS first_received_at, CAST(max(l) AS TIMESTAMP) AS last_received_at
+FROM l GROUP BY source_file"""
+
+METRIC_LOADS_VALIDATION = """
+WITH r AS (
+  SELECT load_id, date, mine_id, 'negative_production' AS rule FROM metric_loads WHERE total_production_daily < 0
+  UNION ALL SELECT load_id, date, mine_id, 'utilization_range' FROM metric_loads
+    WHERE equipment_utilization < 0 OR equipment_utilization > 100
+  UNION ALL SELECT load_id, date, mine_id, 'negative_rainfall' FROM metric_loads WHERE rainfall_mm < 0
+  UNION ALL SELECT load_id, date, mine_id, 'negative_fuel_efficiency' FROM metric_loads WHERE fuel_efficiency < 0
+)
+SELECT load_id, date, mine_id, rule, count(*) AS occurrences FROM r GROUP BY ALL
+UNION ALL
+SELECT load_id, date, mine_id, 'repeated_in_load', count(*) FROM metric_loads GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+METRICS_SINK_DEDUP = """
+SELECT load_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, date, mine_id, total_production_daily,
+       average_quality_grade, equipment_utilization, fuel_efficiency, rainfall_mm
+FROM (SELECT *, row_number() OVER (PARTITION BY date, mine_id ORDER BY loaded_at DESC, load_id DESC) AS rn
+      FROM metric_loads) WHERE rn = 1"""
+
+STORED_METRICS_QUERY = """
+SELECT load_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, date, mine_id, total_production_daily,
+       average_quality_grade, equipment_utilization, fuel_efficiency, rainfall_mm
+FROM metric_loads WHERE date BETWEEN DATE '2025-03-01' AND DATE '2026-02-28'"""
+
+MINE_REGISTRY_LOAD = """
+SELECT mine_id, mine_code, mine_name, location,
+       upper(substr(trim(operational_status), 1, 1)) || lower(substr(trim(operational_status), 2))
+         AS operational_status
+FROM mines"""
