@@ -586,13 +586,88 @@ SELECT load_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, date, mine_id, total_
 FROM (SELECT *, row_number() OVER (PARTITION BY date, mine_id ORDER BY loaded_at DESC, load_id DESC) AS rn
       FROM metric_loads) WHERE rn = 1"""
 
-STORED_METRICS_QUERY = """
-SELECT load_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, date, mine_id, total_production_daily,
-       average_quality_grade, equipment_utilization, fuel_efficiency, rainfall_mm
-FROM metric_loads WHERE date BETWEEN DATE '2025-03-01' AND DATE '2026-02-28'"""
+PRODUCTION_LOGS_LOAD = "WITH " + CURRENT_PRODUCTION_CTE + """
+SELECT date, mine_id, shift, tons_extracted, quality_grade FROM current_production"""
+
+# The job, its restart-safe form and the incremental refresh all end in the mine-day metrics.
+DAILY_PRODUCTION_ETL = DAILY_METRICS
+ETL_RESTART_AFTER_STOP = DAILY_METRICS
+METRICS_INCREMENTAL_REFRESH = DAILY_METRICS
+
+# Streams, once consumed, hold what the batch jobs compute.
+SENSOR_STREAM_INGEST = SENSOR_CSV_INGEST
+DUMP_STREAM_UPSERT = PRODUCTION_UPSERT
 
-MINE_REGISTRY_LOAD = """
-SELECT mine_id, mine_code, mine_name, location,
-       upper(substr(trim(operational_status), 1, 1)) || lower(substr(trim(operational_status), 2))
-         AS operational_status
-FROM mines"""
+SENSOR_STREAM_UTILIZATION = "WITH " + SENSOR_ROWS_CTE + """
+SELECT reading_date AS date, equipment_id, count(*) AS readings,
+       count(*) FILTER (WHERE status = 'active') AS active_readings,
+       count(*) FILTER (WHERE status = 'active') * 100.0 / count(*) AS equipment_utilization,
+       CAST(coalesce(sum(fuel_consumption), 0) AS DECIMAL(28,4)) AS fuel_total
+FROM sensor_rows
+WHERE equipment_id IS NOT NULL AND epoch_us(received_at) - epoch_us(reading_ts) <= 86400000000
+GROUP BY 1, 2"""
+
+RAIN_IMPACT_REGRESSION = "WITH " + CURRENT_PRODUCTION_CTE + "," + WEATHER_CTE + """,
+j AS (SELECT d.mine_id, d.total_production_daily AS y, coalesce(w.precipitation_sum, 0.0) AS x
+      FROM daily d LEFT JOIN weather w USING (date))
+SELECT mine_id, count(*) AS days,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) ELSE avg(y) END AS intercept,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM j GROUP BY mine_id"""
+
+LOAD_AUDIT = "WITH " + CURRENT_PRODUCTION_CTE + "," + SENSOR_ROWS_CTE + "," + WEATHER_CTE + "," + _IMPACT + """
+SELECT 'dump_statements' AS stage, (SELECT count(*) FROM (SELECT DISTINCT file_name, stmt_no FROM dump_statements)) AS rows
+UNION ALL SELECT 'production_tuples', (SELECT count(*) FROM tuples)
+UNION ALL SELECT 'current_production', (SELECT count(*) FROM current_production)
+UNION ALL SELECT 'sensor_lines', (SELECT count(*) FROM (SELECT DISTINCT source_file, line_no FROM equipment_sensors))
+UNION ALL SELECT 'sensor_rows', (SELECT count(*) FROM sensor_rows)
+UNION ALL SELECT 'weather_days', (SELECT count(*) FROM weather)
+UNION ALL SELECT 'daily_metrics', (SELECT count(*) FROM daily)"""
+
+_STORED_CURRENT = """
+stored AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, mine_id ORDER BY loaded_at DESC, load_id DESC) AS rn
+                 FROM metric_loads) WHERE rn = 1
+)"""
+
+METRICS_RECONCILE = ("WITH " + CURRENT_PRODUCTION_CTE + "," + SENSOR_ROWS_CTE + "," + WEATHER_CTE + ","
+                     + _IMPACT + "," + _STORED_CURRENT + """,
+fresh AS (
+  SELECT d.date, d.mine_id, d.total_production_daily, d.average_quality_grade, f.equipment_utilization,
+         CASE WHEN t.tons_total > 0 THEN CAST(f.fuel_total AS DOUBLE) / t.tons_total END AS fuel_efficiency,
+         i.rainfall_mm
+  FROM daily d JOIN impact i USING (date, mine_id) LEFT JOIN fleet f USING (date)
+  LEFT JOIN (SELECT date, sum(total_production_daily) AS tons_total FROM daily GROUP BY date) t USING (date)
+),
+j AS (
+  SELECT coalesce(n.date, s.date) AS date, coalesce(n.mine_id, s.mine_id) AS mine_id,
+         n.date IS NOT NULL AS has_n, s.date IS NOT NULL AS has_s,
+         s.total_production_daily AS stored_production, n.total_production_daily AS new_production,
+         (CASE WHEN n.total_production_daily IS NULL AND s.total_production_daily IS NULL THEN 0
+               WHEN n.total_production_daily IS NULL OR s.total_production_daily IS NULL THEN 1
+               WHEN abs(n.total_production_daily - s.total_production_daily)
+                    > 1e-9 * greatest(abs(n.total_production_daily), abs(s.total_production_daily)) THEN 1 ELSE 0 END
+          + CASE WHEN n.average_quality_grade IS NULL AND s.average_quality_grade IS NULL THEN 0
+               WHEN n.average_quality_grade IS NULL OR s.average_quality_grade IS NULL THEN 1
+               WHEN abs(n.average_quality_grade - s.average_quality_grade)
+                    > 1e-9 * greatest(abs(n.average_quality_grade), abs(s.average_quality_grade)) THEN 1 ELSE 0 END
+          + CASE WHEN n.equipment_utilization IS NULL AND s.equipment_utilization IS NULL THEN 0
+               WHEN n.equipment_utilization IS NULL OR s.equipment_utilization IS NULL THEN 1
+               WHEN abs(n.equipment_utilization - s.equipment_utilization)
+                    > 1e-9 * greatest(abs(n.equipment_utilization), abs(s.equipment_utilization)) THEN 1 ELSE 0 END
+          + CASE WHEN n.fuel_efficiency IS NULL AND s.fuel_efficiency IS NULL THEN 0
+               WHEN n.fuel_efficiency IS NULL OR s.fuel_efficiency IS NULL THEN 1
+               WHEN abs(n.fuel_efficiency - s.fuel_efficiency)
+                    > 1e-9 * greatest(abs(n.fuel_efficiency), abs(s.fuel_efficiency)) THEN 1 ELSE 0 END
+          + CASE WHEN n.rainfall_mm IS NULL AND s.rainfall_mm IS NULL THEN 0
+               WHEN n.rainfall_mm IS NULL OR s.rainfall_mm IS NULL THEN 1
+               WHEN abs(n.rainfall_mm - s.rainfall_mm)
+                    > 1e-9 * greatest(abs(n.rainfall_mm), abs(s.rainfall_mm)) THEN 1 ELSE 0 END) AS diffs
+  FROM fresh n FULL OUTER JOIN stored s ON n.date = s.date AND n.mine_id = s.mine_id
+)
+SELECT date, mine_id,
+       CASE WHEN NOT has_s THEN 'only_new' WHEN NOT has_n THEN 'only_stored' ELSE 'changed' END AS status,
+       stored_production, new_production,
+       CAST(CASE WHEN has_s AND has_n THEN diffs ELSE 0 END AS INTEGER) AS changed_columns
+FROM j WHERE NOT has_s OR NOT has_n OR diffs > 0""")
