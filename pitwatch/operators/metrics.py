@@ -93,7 +93,8 @@ def daily_metrics(dpq: DataFrame, fleet: DataFrame, weather: DataFrame,
 
 
 def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFrame,
-                         weather: DataFrame, weather_start: str = PARITY_WEATHER_START) -> DataFrame:
+                         weather: DataFrame, weather_start: str = PARITY_WEATHER_START,
+                         fanout_partitions: int | None = None) -> DataFrame:
     """The fanned-out rows of the original job with its row-based weather impact.
 
     Rows are ordered by (date, mine_id, equipment_id, fuel_efficiency), nulls
@@ -103,7 +104,10 @@ def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFram
     see other values; every later row's mean is T itself.  The two values
     before each block are found with a window inside its date plus a window
     over a per-date summary (at most one row per calendar day), so no task
-    ever holds the whole result.  The fan-out itself is the two date joins.
+    ever holds the whole result.  The fan-out itself is the two date joins;
+    before the second one the (mine-day x machine) rows are spread over
+    ``fanout_partitions`` (default: the session's shuffle partitions), so
+    the rows it generates are produced by many tasks.
     """
     u = (utilization.select("date", "equipment_id", "equipment_utilization")
          .withColumn("u_rank", F.row_number().over(
@@ -160,7 +164,10 @@ def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFram
     heads = heads.select("date", "mine_id", "total_production_daily", "average_quality_grade",
                          "rainfall_mm", "n_u", "n_p", (t - mean0).alias("_d0"), (t - mean1).alias("_d1"))
 
-    fanned = (heads.join(u, "date", "left").join(p, "date", "left"))
+    parts = fanout_partitions or int(dpq.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fanned = (heads.join(u, "date", "left")
+              .repartition(parts, "date", "mine_id", "equipment_id")
+              .join(p, "date", "left"))
     row0 = (F.col("u_rank") == 1) & (F.col("p_rank") == 1)
     row1 = (((F.col("n_p") >= 2) & (F.col("u_rank") == 1) & (F.col("p_rank") == 2))
             | ((F.col("n_p") == 1) & (F.col("u_rank") == 2) & (F.col("p_rank") == 1)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,17 +113,24 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
     were.  Returns the run's rows in the metrics table.
     """
     spark = inputs.spark
-    if not inputs.current.isEmpty():
-        metrics = tables.conform(inputs.daily_metrics, DAILY_METRICS)
-        tables.append(quarantine_lines(inputs.sensors_landed), folders.quarantine, run_id,
-                      sort_by=["source_file", "line_no"])
-        if write_detail:
-            tables.append(tables.conform(detail_of(inputs), METRICS_DETAIL), folders.detail, run_id,
-                          sort_by=["date", "mine_id"])
-        audit = L.stage_counts(audit_stages(inputs)).select("stage", "rows")
-        tables.append(audit, folders.audit, run_id)
-        tables.append(metrics, folders.metrics, run_id,
-                      sort_by=["date", "mine_id"])
+    # Stages read by several outputs; all are per shift, per machine-day or
+    # per day, so they stay small next to the sensor input.
+    shared = [inputs.current, inputs.dpq, inputs.machine_stats, inputs.weather]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not inputs.current.isEmpty():
+            metrics = tables.conform(inputs.daily_metrics, DAILY_METRICS)
+            tables.append(quarantine_lines(inputs.sensors_landed), folders.quarantine, run_id,
+                          sort_by=["source_file", "line_no"])
+            if write_detail:
+                tables.append(tables.conform(detail_of(inputs), METRICS_DETAIL), folders.detail, run_id)
+            audit = L.stage_counts(audit_stages(inputs)).select("stage", "rows")
+            tables.append(audit, folders.audit, run_id)
+            tables.append(metrics, folders.metrics, run_id, sort_by=["date", "mine_id"])
+    finally:
+        for df in shared:
+            df.unpersist()
     return run_rows(spark, folders.metrics, run_id)
 
 

@@ -25,18 +25,21 @@ _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 def parse_sensor_rows(landed: DataFrame) -> DataFrame:
     """Readable sensor lines, each (source_file, line_no) once.
 
-    Rows whose reading time is null or not in the accepted form are dropped;
-    fuel text that is empty, 'NA' or not a number becomes null.
+    Lines are de-duplicated first, so the text parsing runs after the
+    shuffle, spread over its partitions whatever the layout of the landed
+    files.  Rows whose reading time is null or not in the accepted form are
+    dropped; fuel text that is empty, 'NA' or not a number becomes null.
     """
-    parsed = (landed
-              .select("source_file", "line_no",
-                      F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-                      parse_reading_ts("timestamp").alias("reading_ts"),
-                      "equipment_id", "status",
-                      parse_decimal_text("fuel_consumption").alias("fuel_consumption"))
-              .where(F.col("reading_ts").isNotNull()))
-    return (parsed
-            .dropDuplicates(["source_file", "line_no"])
+    lines = (landed.select("source_file", "line_no", "received_at", "timestamp",
+                           "equipment_id", "status", "fuel_consumption")
+             .dropDuplicates(["source_file", "line_no"]))
+    return (lines
+            .select("source_file", "line_no",
+                    F.col("received_at").cast("timestamp_ntz").alias("received_at"),
+                    parse_reading_ts("timestamp").alias("reading_ts"),
+                    "equipment_id", "status",
+                    parse_decimal_text("fuel_consumption").alias("fuel_consumption"))
+            .where(F.col("reading_ts").isNotNull())
             .withColumn("reading_date", F.to_date("reading_ts"))
             .select(*SENSOR_COLUMNS))
 
@@ -57,9 +60,10 @@ def quarantine_reason() -> F.Column:
 def quarantine_lines(landed: DataFrame) -> DataFrame:
     """Unusable or suspicious landed lines with the first failing reason."""
     return (landed
+            .select("source_file", "line_no", "timestamp", "equipment_id", "status", "fuel_consumption")
+            .dropDuplicates(["source_file", "line_no"])
             .select("source_file", "line_no", quarantine_reason().alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(["source_file", "line_no"]))
+            .where(F.col("reason").isNotNull()))
 
 
 def read_sensor_csv_files(spark: SparkSession, path: str) -> DataFrame:
