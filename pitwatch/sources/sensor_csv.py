@@ -74,7 +74,7 @@ def read_sensor_csv_files(spark: SparkSession, path: str) -> DataFrame:
     bind to the header by name, so reordered or extra columns are fine; a
     missing path raises.  ``received_at`` is the file's modification time.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
                      F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("lines")))
