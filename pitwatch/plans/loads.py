@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwatch.operators import loads as L
 from pitwatch.operators import metrics as M
@@ -53,6 +54,12 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.stage_counts(audit_stages(Inputs(spark, base_dir)))
 
 
+def _declared(metrics: DataFrame) -> DataFrame:
+    """The run's metric columns, checked against the metrics table's declared types."""
+    declared = T.StructType([f for f in METRICS_TABLE.fields if f.name not in ("load_id", "loaded_at")])
+    return tables.conform(metrics, declared)
+
+
 def append_metrics(metrics: DataFrame, table_dir: str, load_id: int, loaded_at: str) -> DataFrame:
     """Append one run's mine-day metrics to the metrics table (created if absent).
 
@@ -60,7 +67,7 @@ def append_metrics(metrics: DataFrame, table_dir: str, load_id: int, loaded_at:
     missing a column or carrying one of another type adds nothing.  Returns
     every row of the table after the append.
     """
-    rows = tables.conform(L.stamped(metrics, load_id, loaded_at), METRICS_TABLE)
+    rows = tables.conform(L.stamped(_declared(metrics), load_id, loaded_at), METRICS_TABLE)
     tables.append(rows, table_dir, run_id=f"load-{load_id}", sort_by=["date", "mine_id"])
     return tables.read_table(metrics.sparkSession, table_dir, METRICS_TABLE)
 
@@ -73,7 +80,7 @@ def replace_metrics(metrics: DataFrame, table_dir: str, load_id: int, loaded_at:
     """
     spark = metrics.sparkSession
     stored = L.current_metrics(tables.read_table(spark, table_dir, METRICS_TABLE))
-    updates = tables.conform(L.stamped(metrics, load_id, loaded_at), METRICS_TABLE)
+    updates = tables.conform(L.stamped(_declared(metrics), load_id, loaded_at), METRICS_TABLE)
     merged = L.keyed_replace(stored, updates)
     tables.replace(merged, table_dir, sort_by=["date", "mine_id"])
     return tables.read_table(spark, table_dir, METRICS_TABLE)
