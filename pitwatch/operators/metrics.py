@@ -5,8 +5,8 @@ Two result shapes are built:
 * :func:`daily_metrics` -- one row per (date, mine_id).  Readings carry no
   mine, so utilization and fuel efficiency are fleet-wide for the date, and
   the trailing mean runs over each mine's own reported dates.
-* :func:`daily_metrics_detail` -- the original job's row shape: every
-  mine-day fanned out by date-only joins to each machine-day and each
+* :func:`daily_metrics_detail` -- the detail shape kept for comparison with
+  loads made in that shape: every mine-day fanned out by date-only joins to each machine-day and each
   machine x mine fuel pair of that date, with a three-row trailing mean over
   the whole sorted result.  It is computed without a global window (see the
   function's docstring).
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from pitwatch.functions.columns import safe_ratio
 
-PARITY_WEATHER_START = "2025-05-12"
+# First day the detail shape takes rainfall from; earlier days count as dry.
+DETAIL_WEATHER_START = "2025-05-12"
 
 
 def rainfall_by_date(daily_prod: DataFrame, weather: DataFrame,
@@ -93,9 +94,9 @@ def daily_metrics(dpq: DataFrame, fleet: DataFrame, weather: DataFrame,
 
 
 def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFrame,
-                         weather: DataFrame, weather_start: str = PARITY_WEATHER_START,
+                         weather: DataFrame, weather_start: str = DETAIL_WEATHER_START,
                          fanout_partitions: int | None = None) -> DataFrame:
-    """The fanned-out rows of the original job with its row-based weather impact.
+    """Mine-days fanned out by date-only joins, with a row-based weather impact.
 
     Rows are ordered by (date, mine_id, equipment_id, fuel_efficiency), nulls
     last, and the impact compares production with its mean over the row and

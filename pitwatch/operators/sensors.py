@@ -55,6 +55,23 @@ def equipment_fuel(stats: DataFrame) -> DataFrame:
     return stats.select("date", "equipment_id", "fuel_total")
 
 
+def idle_fuel_burn(readings: DataFrame) -> DataFrame:
+    """Fuel burned while a machine reported exactly 'idle', per machine and day.
+
+    Idle burn is fuel spent without work; its share of the machine's fuel
+    points at machines left running between jobs.
+    """
+    idle = F.col("status") == "idle"
+    return (readings.groupBy(F.col("reading_date").alias("date"), "equipment_id")
+            .agg(F.count_if(idle).alias("idle_readings"),
+                 F.coalesce(F.sum(F.when(idle, F.col("fuel_consumption"))), F.lit(0)).cast(FUEL_TOTAL)
+                 .alias("idle_fuel"),
+                 F.coalesce(F.sum("fuel_consumption"), F.lit(0)).cast(FUEL_TOTAL).alias("fuel_total"))
+            .withColumn("idle_fuel_share",
+                        F.when(F.col("fuel_total") != 0,
+                               F.col("idle_fuel").cast("double") / F.col("fuel_total").cast("double"))))
+
+
 def fleet_daily_utilization(stats: DataFrame) -> DataFrame:
     """Fleet totals per day, rolled up from machine-days (no distinct count)."""
     return (stats.groupBy("date")

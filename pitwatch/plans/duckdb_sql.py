@@ -671,3 +671,12 @@ SELECT date, mine_id,
        stored_production, new_production,
        CAST(CASE WHEN has_s AND has_n THEN diffs ELSE 0 END AS INTEGER) AS changed_columns
 FROM j WHERE NOT has_s OR NOT has_n OR diffs > 0""")
+
+IDLE_FUEL_BURN = "WITH " + SENSOR_ROWS_CTE + """
+SELECT reading_date AS date, equipment_id, count(*) FILTER (WHERE status = 'idle') AS idle_readings,
+       CAST(coalesce(sum(fuel_consumption) FILTER (WHERE status = 'idle'), 0) AS DECIMAL(28,4)) AS idle_fuel,
+       CAST(coalesce(sum(fuel_consumption), 0) AS DECIMAL(28,4)) AS fuel_total,
+       CASE WHEN coalesce(sum(fuel_consumption), 0) <> 0
+            THEN CAST(coalesce(sum(fuel_consumption) FILTER (WHERE status = 'idle'), 0) AS DOUBLE)
+                 / CAST(sum(fuel_consumption) AS DOUBLE) END AS idle_fuel_share
+FROM sensor_rows WHERE equipment_id IS NOT NULL GROUP BY 1, 2"""

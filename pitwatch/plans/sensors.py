@@ -78,3 +78,8 @@ def top_fuel_equipment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.sensor_file_audit(Inputs(spark, base_dir).sensors_landed)
+
+
+def idle_fuel_burn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fuel burned while idle per machine and day, with its share of the machine's fuel."""
+    return S.idle_fuel_burn(Inputs(spark, base_dir).readings)
