@@ -25,13 +25,16 @@ _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 def parse_sensor_rows(landed: DataFrame) -> DataFrame:
     """Readable sensor lines, each (source_file, line_no) once.
 
-    Lines are de-duplicated first, so the text parsing runs after the
-    shuffle, spread over its partitions whatever the layout of the landed
-    files.  Rows whose reading time is null or not in the accepted form are
-    dropped; fuel text that is empty, 'NA' or not a number becomes null.
+    Rows are hash-partitioned by (source_file, line_no) and de-duplicated
+    inside each partition: the one shuffle the de-duplication needs, with no
+    map-side pass over the raw text, and the text parsing runs after it,
+    spread over the partitions whatever the layout of the landed files.
+    Rows whose reading time is null or not in the accepted form are dropped;
+    fuel text that is empty, 'NA' or not a number becomes null.
     """
     lines = (landed.select("source_file", "line_no", "received_at", "timestamp",
                            "equipment_id", "status", "fuel_consumption")
+             .repartition("source_file", "line_no")
              .dropDuplicates(["source_file", "line_no"]))
     return (lines
             .select("source_file", "line_no",
@@ -61,6 +64,7 @@ def quarantine_lines(landed: DataFrame) -> DataFrame:
     """Unusable or suspicious landed lines with the first failing reason."""
     return (landed
             .select("source_file", "line_no", "timestamp", "equipment_id", "status", "fuel_consumption")
+            .repartition("source_file", "line_no")
             .dropDuplicates(["source_file", "line_no"])
             .select("source_file", "line_no", quarantine_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -116,10 +116,12 @@ def parse_production_inserts(statements: DataFrame, table: str = PRODUCTION_TABL
                        F.lit(" statement "), F.col("stmt_no").cast("string"),
                        F.lit(": ("), F.col("tuple_text"), F.lit(")"))
     checked = typed.where(F.when(unreadable, F.raise_error(message)).otherwise(F.lit(True)))
+    # A statement landed twice is an exact copy, so its tuples repeat whole.
     return (checked
-            .dropDuplicates(["file_name", "stmt_no", "tuple_no"])
             .select("file_name", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
-                    "stmt_no", "date", "mine_id", "shift", "tons_extracted", "quality_grade"))
+                    "stmt_no", "tuple_no", "date", "mine_id", "shift", "tons_extracted", "quality_grade")
+            .dropDuplicates(["file_name", "stmt_no", "tuple_no"])
+            .drop("tuple_no"))
 
 
 def _unquote(tok: Column) -> Column:
