@@ -82,3 +82,27 @@ def test_incremental_refresh_equals_full_run(spark, tmp_path, cutoff):
     base = data_dir("odd")
     refreshed = loads.incremental_refresh(spark, base, cutoff, str(tmp_path / "m")).collect()
     assert_same_rows(refreshed, Inputs(spark, base).daily_metrics.collect())
+
+
+def test_job_writes_nothing_without_production(spark, tmp_path):
+    base = tmp_path / "landed"
+    odd = data_dir("odd")
+    for name in ("equipment_sensors", "weather_payloads"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(base / f"{name}.parquet"))
+    # Export files holding only a comment line, made up for the test.
+    spark.createDataFrame([("empty.sql", None, 1, "-- nothing exported")],
+                          "file_name string, exported_at timestamp_ntz, stmt_no bigint, statement string") \
+        .write.parquet(str(base / "dump_statements.parquet"))
+    folders = loads.RunFolders(str(tmp_path / "job"))
+    assert loads.run_metrics_job(Inputs(spark, str(base)), folders, "run-1").count() == 0
+    assert not os.path.exists(folders.root)
+
+
+def test_missing_input_fails_before_any_write(spark, tmp_path):
+    base = tmp_path / "landed"
+    odd = data_dir("odd")
+    spark.read.parquet(f"{odd}/dump_statements.parquet").write.parquet(str(base / "dump_statements.parquet"))
+    folders = loads.RunFolders(str(tmp_path / "job"))
+    with pytest.raises(Exception):
+        loads.run_metrics_job(Inputs(spark, str(base)), folders, "run-1")
+    assert not os.path.exists(folders.root)
