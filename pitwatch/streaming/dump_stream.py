@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwatch.operators.production import PRODUCTION_KEY, current_production
+from pitwatch.operators.production import current_production
 from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import CURRENT_PRODUCTION
 from pitwatch.sources.sql_dump import parse_production_inserts
@@ -34,12 +34,15 @@ def statement_stream(spark: SparkSession, landing_path: str, files_per_batch: in
 
 
 def merge_into_current(stored: DataFrame, tuples: DataFrame) -> DataFrame:
-    """Current production after merging new tuples: only keys the tuples touch are recomputed."""
-    incoming = current_production(tuples)
-    keys = incoming.select(*PRODUCTION_KEY)
-    touched = stored.join(keys, PRODUCTION_KEY, "left_semi")
-    winners = current_production(touched.unionByName(incoming))
-    return stored.join(keys, PRODUCTION_KEY, "left_anti").unionByName(winners)
+    """Current production after merging new tuples.
+
+    Stored rows carry the file_name and exported_at they won with, so the
+    keyed-replace rule applied to stored rows plus new tuples gives the new
+    table in one aggregate; a re-landed file ties with itself and changes
+    nothing.
+    """
+    incoming = tuples.select(*CURRENT_PRODUCTION.fieldNames())
+    return current_production(stored.select(*CURRENT_PRODUCTION.fieldNames()).unionByName(incoming))
 
 
 def start_dump_upsert(stream: DataFrame, table_dir: str, checkpoint: str,
