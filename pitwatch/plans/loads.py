@@ -113,13 +113,18 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
                     write_detail: bool = True) -> DataFrame:
     """One run of the metrics job; safe to stop at any point and start again.
 
-    Each output is appended under ``run_id`` and committed on its own, so a
-    restart skips the outputs already committed and redoes the rest; data of
-    an interrupted write is never visible.  With no current production the
-    run writes nothing.  Errors propagate, leaving committed tables as they
-    were.  Returns the run's rows in the metrics table.
+    All outputs (quarantined lines, the detail rows, the stage counts and the
+    mine-day metrics) are first written in full to fresh folders; only then
+    are they committed, one marker per table, the metrics table last.  An
+    error in any output therefore leaves every table as it was, and a run
+    stopped between the markers is finished by its restart, which commits
+    only what is missing; nothing is appended twice.  With no current
+    production the run writes nothing.  Returns the run's rows in the
+    metrics table.
     """
     spark = inputs.spark
+    if run_id in tables.committed_runs(spark, folders.metrics):
+        return run_rows(spark, folders.metrics, run_id)
     # Stages read by several outputs; all are per shift, per machine-day or
     # per day, so they stay small next to the sensor input.
     shared = [inputs.current, inputs.dpq, inputs.machine_stats, inputs.weather]
@@ -128,13 +133,15 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
     try:
         if not inputs.current.isEmpty():
             metrics = tables.conform(inputs.daily_metrics, DAILY_METRICS)
-            tables.append(quarantine_lines(inputs.sensors_landed), folders.quarantine, run_id,
-                          sort_by=["source_file", "line_no"])
+            staged = [tables.stage_append(quarantine_lines(inputs.sensors_landed), folders.quarantine,
+                                          run_id, sort_by=["source_file", "line_no"])]
             if write_detail:
-                tables.append(tables.conform(detail_of(inputs), METRICS_DETAIL), folders.detail, run_id)
+                staged.append(tables.stage_append(tables.conform(detail_of(inputs), METRICS_DETAIL),
+                                                  folders.detail, run_id))
             audit = L.stage_counts(audit_stages(inputs)).select("stage", "rows")
-            tables.append(audit, folders.audit, run_id)
-            tables.append(metrics, folders.metrics, run_id, sort_by=["date", "mine_id"])
+            staged.append(tables.stage_append(audit, folders.audit, run_id))
+            staged.append(tables.stage_append(metrics, folders.metrics, run_id, sort_by=["date", "mine_id"]))
+            tables.commit_staged(spark, staged)
     finally:
         for df in shared:
             df.unpersist()

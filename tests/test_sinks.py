@@ -106,3 +106,15 @@ def test_missing_input_fails_before_any_write(spark, tmp_path):
     with pytest.raises(Exception):
         loads.run_metrics_job(Inputs(spark, str(base)), folders, "run-1")
     assert not os.path.exists(folders.root)
+
+
+def test_error_in_a_late_output_leaves_no_table_changed(spark, tmp_path):
+    t1, t2 = str(tmp_path / "t1"), str(tmp_path / "t2")
+    good = spark.createDataFrame([(1, "a")], SCHEMA)
+    staged = [tables.stage_append(good, t1, "run-1")]
+    bad = good.select("k", F.raise_error(F.lit("made-up failure")).cast("string").alias("v"))
+    with pytest.raises(Exception):
+        staged.append(tables.stage_append(bad, t2, "run-1"))
+        tables.commit_staged(spark, staged)
+    assert tables.read_table(spark, t1, good.schema).count() == 0
+    assert tables.read_table(spark, t2, good.schema).count() == 0
