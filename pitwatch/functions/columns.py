@@ -78,8 +78,3 @@ def plain_mean(c: str | Column) -> Column:
     """Mean of the non-null values as DOUBLE, summed exactly before dividing."""
     x = col_of(c)
     return F.sum(x).cast("double") / F.nullif(F.count(x), F.lit(0))
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """True when a and b differ, a null being equal only to another null."""
-    return ~a.eqNullSafe(b)
