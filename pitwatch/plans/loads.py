@@ -21,7 +21,10 @@ from pitwatch.plans.metrics import detail_of
 from pitwatch.session import new_run_dir
 from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import DAILY_METRICS, METRICS_DETAIL, METRICS_TABLE
-from pitwatch.sources.sensor_csv import quarantine_lines
+from pitwatch.functions.columns import parse_reading_ts
+from pitwatch.sources.sensor_csv import parse_sensor_rows, quarantine_lines
+from pitwatch.sources.sql_dump import parse_production_inserts
+from pitwatch.sources.weather import flatten_payloads
 
 
 def metric_loads_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,26 +172,34 @@ def etl_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1", write_detail=False)
 
 
-def affected_keys(full: Inputs, cutoff: str) -> DataFrame:
-    """Mine-days whose metrics can change when inputs after ``cutoff`` arrive.
+def affected_dates(full: Inputs, cutoff: str) -> DataFrame:
+    """Dates touched by inputs that arrived after ``cutoff``.
+
+    Only the late rows are parsed: statements exported after the cutoff,
+    sensor lines received after it (reading time only, no de-duplication)
+    and weather fetches made after it.
+    """
+    late = F.lit(cutoff).cast("timestamp")
+    prod = parse_production_inserts(full.statements.where(F.col("exported_at") > late)).select("date")
+    sensor = (full.sensors_landed.where(F.col("received_at") > late)
+              .select(F.to_date(parse_reading_ts("timestamp")).alias("date"))
+              .where(F.col("date").isNotNull()))
+    weather = flatten_payloads(full.payloads.where(F.col("fetched_at") > late)).select("date")
+    return prod.unionByName(sensor).unionByName(weather).distinct()
+
+
+def affected_keys(full: Inputs, dates: DataFrame) -> DataFrame:
+    """Mine-days whose metrics can change when the given dates change.
 
     A late export changes its own mine-days and, through the fleet fuel
     ratio, every mine on those dates; a late sensor row or weather fetch
     changes every mine on its dates.  Through the trailing mean, each changed
     mine-day also changes the mine's next two reported dates.
     """
-    late = F.lit(cutoff).cast("timestamp")
-    prod_dates = (full.tuples.where(F.col("exported_at") > late).select("date"))
-    sensor_dates = (full.sensor_rows.where(F.col("received_at") > late)
-                    .select(F.col("reading_date").alias("date")))
-    weather_dates = full.weather_flat.where(F.col("fetched_at") > late).select("date")
-    dates = prod_dates.unionByName(sensor_dates).unionByName(weather_dates).distinct()
     days = full.dpq.select("date", "mine_id")
-    hit = days.join(dates, "date", "left_semi")
     w = Window.partitionBy("mine_id").orderBy("date")
     ordered = days.withColumn("_n", F.row_number().over(w))
-    hit_n = ordered.join(hit, ["date", "mine_id"], "left_semi").select(
-        "mine_id", F.col("_n").alias("_hit"))
+    hit_n = ordered.join(dates, "date", "left_semi").select("mine_id", F.col("_n").alias("_hit"))
     follow = (hit_n.select("mine_id", F.explode(F.array(F.col("_hit"), F.col("_hit") + 1,
                                                         F.col("_hit") + 2)).alias("_n"))
               .distinct())
@@ -198,14 +209,18 @@ def affected_keys(full: Inputs, cutoff: str) -> DataFrame:
 def refresh_metrics(full: Inputs, stored: DataFrame, cutoff: str) -> DataFrame:
     """Stored mine-day metrics with the affected mine-days recomputed from all inputs.
 
-    Sensor readings are aggregated only for the affected dates; unaffected
-    stored rows are carried over untouched.
+    Sensor lines are narrowed to the affected dates before they are
+    de-duplicated and aggregated, so the sensor work scales with what
+    arrived late, not with the whole history.  The affected dates are at
+    most one row per calendar day, so they are broadcast.  Unaffected stored
+    rows are carried over untouched.
     """
-    keys = affected_keys(full, cutoff)
-    dates = keys.select("date").distinct()
-    readings = full.readings.join(dates.withColumnRenamed("date", "reading_date"),
-                                  "reading_date", "left_semi")
-    fleet = S.fleet_daily_utilization(S.machine_day_stats(readings))
+    keys = affected_keys(full, affected_dates(full, cutoff))
+    dates = F.broadcast(keys.select("date").distinct())
+    landed = (full.sensors_landed
+              .withColumn("date", F.to_date(parse_reading_ts("timestamp")))
+              .join(dates, "date", "left_semi").drop("date"))
+    fleet = S.fleet_daily_utilization(S.machine_day_stats(S.machine_readings(parse_sensor_rows(landed))))
     fresh = M.daily_metrics(full.dpq, fleet, full.weather).join(keys, ["date", "mine_id"], "left_semi")
     return (stored.join(keys, ["date", "mine_id"], "left_anti")
             .unionByName(fresh.select(*DAILY_METRICS.fieldNames())))
