@@ -223,10 +223,16 @@ def equipment_status_runs(distinct_readings: DataFrame) -> DataFrame:
 
 
 def sensor_file_audit(landed: DataFrame) -> DataFrame:
-    """Per landed file: lines, repeated lines, unreadable times and late lines."""
+    """Per landed file: lines, repeated lines, unreadable times and late lines.
+
+    Lines are hash-partitioned by their key first, so the timestamp parsing
+    runs after the shuffle and the per-line aggregate needs no second one.
+    """
     ts = parse_reading_ts("timestamp")
     late = F.timestamp_diff("MICROSECOND", ts, F.col("received_at").cast("timestamp_ntz")) > 3600 * 1_000_000
-    per_line = (landed.groupBy("source_file", "line_no")
+    per_line = (landed.select("source_file", "line_no", "received_at", "timestamp")
+                .repartition("source_file", "line_no")
+                .groupBy("source_file", "line_no")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      F.max(ts.isNull().cast("int")).alias("bad"),
                      F.max(F.coalesce(late, F.lit(False)).cast("int")).alias("late"),

@@ -33,7 +33,7 @@ class Inputs:
     def _read(self, name: str, arrival_col: str | None = None) -> DataFrame:
         df = read_table(self.spark, self.base_dir, name)
         if self.cutoff is not None and arrival_col is not None:
-            df = df.where(F.col(arrival_col) <= F.lit(self.cutoff).cast("timestamp"))
+            df = df.where(F.col(arrival_col) <= F.lit(self.cutoff).cast("timestamp_ntz"))
         return df
 
     # landed tables

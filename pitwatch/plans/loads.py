@@ -179,7 +179,7 @@ def affected_dates(full: Inputs, cutoff: str) -> DataFrame:
     sensor lines received after it (reading time only, no de-duplication)
     and weather fetches made after it.
     """
-    late = F.lit(cutoff).cast("timestamp")
+    late = F.lit(cutoff).cast("timestamp_ntz")
     prod = parse_production_inserts(full.statements.where(F.col("exported_at") > late)).select("date")
     sensor = (full.sensors_landed.where(F.col("received_at") > late)
               .select(F.to_date(parse_reading_ts("timestamp")).alias("date"))
