@@ -28,14 +28,17 @@ from pitwatch.sources.weather import flatten_payloads
 
 
 def metric_loads_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the stored metrics table that break its rules, counted per key and rule."""
     return L.metric_loads_validation(Inputs(spark, base_dir).metric_loads)
 
 
 def metrics_sink_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current value of each mine-day in the stored metrics: the row of its latest load."""
     return L.current_metrics(Inputs(spark, base_dir).metric_loads)
 
 
 def metrics_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mine-days whose freshly computed metrics differ from the stored current ones."""
     i = Inputs(spark, base_dir)
     return L.metrics_reconcile(i.daily_metrics, L.current_metrics(i.metric_loads))
 
@@ -238,4 +241,5 @@ def incremental_refresh(spark: SparkSession, base_dir: str, cutoff: str, table_d
 
 def metrics_incremental_refresh(spark: SparkSession, base_dir: str,
                                 cutoff: str = "2025-09-01 00:00:00") -> DataFrame:
+    """Metrics built from inputs landed by a cutoff, then refreshed with the rest."""
     return incremental_refresh(spark, base_dir, cutoff, new_run_dir(spark, "metrics_refresh"))

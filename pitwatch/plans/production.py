@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwatch.operators import production as P
 from pitwatch.plans.inputs import Inputs
@@ -28,49 +29,58 @@ def production_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_production(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current shift rows with negative tonnage clamped to zero; the row and its grade stay."""
     return Inputs(spark, base_dir).clean
 
 
 def daily_production(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clamped tonnage and shift count per mine and day."""
     return Inputs(spark, base_dir).daily_prod
 
 
 def daily_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unweighted mean quality grade per mine and day."""
     return P.daily_quality(Inputs(spark, base_dir).clean)
 
 
 def daily_production_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tonnage and mean grade per mine and day, from one aggregate."""
     return Inputs(spark, base_dir).dpq
 
 
 def dump_statement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statements and production tuples per export file and statement kind."""
     return P.dump_statement_audit(Inputs(spark, base_dir).classified)
 
 
 def production_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change a later export made to a shift record, old and new values side by side."""
     return P.production_corrections(Inputs(spark, base_dir).tuples)
 
 
 def duplicate_production_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shift records exported in several files, with how many value versions they had."""
     return P.duplicate_production_records(Inputs(spark, base_dir).tuples)
 
 
 def negative_tonnage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negative, zero and missing tonnage per mine and month, and the tons clamping removed."""
     return P.negative_tonnage_report(Inputs(spark, base_dir).current)
 
 
 def missing_shift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mine-days inside each mine's reporting period that lack a Day or Night record."""
     return P.missing_shift_report(Inputs(spark, base_dir).current)
 
 
 def orphan_production_mines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mines reporting production that the mine registry does not know."""
     i = Inputs(spark, base_dir)
     return P.orphan_production_mines(i.current, i.mines)
 
 
 def load_production_logs(inputs: Inputs, table_dir: str) -> DataFrame:
     """Replace the analytical production table, partitioned by month and sorted."""
-    from pyspark.sql import functions as F
     rows = inputs.current.select("date", "mine_id", "shift", "tons_extracted", "quality_grade",
                                  F.date_format("date", "yyyy-MM").alias("month"))
     tables.replace(rows.repartition("month"), table_dir,
@@ -79,4 +89,5 @@ def load_production_logs(inputs: Inputs, table_dir: str) -> DataFrame:
 
 
 def production_logs_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the analytical production table, partitioned by month, with current production."""
     return load_production_logs(Inputs(spark, base_dir), new_run_dir(spark, "production_logs"))

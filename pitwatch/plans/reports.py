@@ -10,53 +10,65 @@ from pitwatch.plans.inputs import Inputs
 
 
 def monthly_production_by_mine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly tonnage, reporting days and mean grade per mine."""
     i = Inputs(spark, base_dir)
     return A.monthly_production_by_mine(i.clean, i.daily_prod)
 
 
 def production_by_mine_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly tonnage by the mines' registry status, unregistered mines included."""
     i = Inputs(spark, base_dir)
     return A.production_by_mine_status(i.daily_prod, i.registry)
 
 
 def production_rollup_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clamped tonnage by month, mine and shift with subtotals and a grand total."""
     return A.production_rollup_cube(Inputs(spark, base_dir).clean)
 
 
 def shift_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day versus night tonnage and grade per mine and month."""
     return A.shift_comparison(Inputs(spark, base_dir).clean)
 
 
 def mine_daily_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mines ranked by production on each day, ties sharing a rank."""
     return A.mine_daily_rank(Inputs(spark, base_dir).daily_prod)
 
 
 def tonnage_weighted_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tonnage-weighted and plain mean grade per mine and month."""
     return A.tonnage_weighted_grade(Inputs(spark, base_dir).clean)
 
 
 def rain_vs_dry_production(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily production on rainy versus dry days per mine."""
     i = Inputs(spark, base_dir)
     return A.rain_vs_dry_production(i.daily_prod, M.rainfall_by_date(i.daily_prod, i.weather))
 
 
 def rain_lag_production(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean production on days after a rainy day versus other days per mine."""
     i = Inputs(spark, base_dir)
     return A.rain_lag_production(i.daily_prod, i.weather)
 
 
 def production_zscore_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mine-days more than three deviations from the mine's mean production."""
     return A.production_zscore_anomaly(Inputs(spark, base_dir).daily_prod)
 
 
 def cumulative_production_ytd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running year-to-date production per mine."""
     return A.cumulative_production_ytd(Inputs(spark, base_dir).daily_prod)
 
 
 def mine_production_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each mine's share of all mines' monthly production."""
     return A.mine_production_share(Inputs(spark, base_dir).daily_prod)
 
 
 def production_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each mine's monthly tonnage against the calendar month before."""
     i = Inputs(spark, base_dir)
     return A.production_month_over_month(A.monthly_production_by_mine(i.clean, i.daily_prod))

@@ -29,54 +29,67 @@ def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct reading, retries and re-landed lines collapsed, first arrival kept."""
     return S.sensor_dedup(Inputs(spark, base_dir).sensor_rows)
 
 
 def equipment_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of readings with status exactly 'active' per machine and day, in percent."""
     return S.equipment_utilization(Inputs(spark, base_dir).machine_stats)
 
 
 def equipment_fuel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fuel used per machine and day over readings of every status."""
     return S.equipment_fuel(Inputs(spark, base_dir).machine_stats)
 
 
 def fleet_daily_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fleet-wide machines, readings, active share and fuel per day."""
     return Inputs(spark, base_dir).fleet
 
 
 def equipment_downtime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status mix per machine and day with the share in maintenance or breakdown."""
     return S.equipment_downtime(Inputs(spark, base_dir).machine_stats)
 
 
 def fleet_size_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Machines reporting per day, as written and after tidying the identifier."""
     return S.fleet_size_daily(Inputs(spark, base_dir).readings)
 
 
 def equipment_status_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of unchanged status in each machine's de-duplicated reading history."""
     return S.equipment_status_runs(S.sensor_dedup(Inputs(spark, base_dir).sensor_rows))
 
 
 def sensor_rate_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Machine-days reporting over three times the day's mean readings per machine."""
     return S.sensor_rate_anomaly(Inputs(spark, base_dir).machine_stats)
 
 
 def fuel_reading_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fuel readings more than four deviations from their machine's mean."""
     return S.fuel_reading_outliers(Inputs(spark, base_dir).readings)
 
 
 def utilization_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fleet utilization by hour of day over the whole period."""
     return S.utilization_hourly_profile(Inputs(spark, base_dir).readings)
 
 
 def late_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per reading day that arrived over an hour and over a day late."""
     return S.late_sensor_readings(Inputs(spark, base_dir).sensor_rows)
 
 
 def top_fuel_equipment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three machines with the most fuel per day."""
     return S.top_fuel_equipment(Inputs(spark, base_dir).machine_stats)
 
 
 def sensor_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, repeats, unreadable times and late lines per landed sensor file."""
     return S.sensor_file_audit(Inputs(spark, base_dir).sensors_landed)
 
 
