@@ -16,7 +16,7 @@ from pitwatch.operators import production as P
 from pitwatch.operators import sensors as S
 from pitwatch.operators import weather as W
 from pitwatch.operators.analytics import tidy_registry
-from pitwatch.sources.sensor_csv import parse_sensor_rows
+from pitwatch.sources.sensor_csv import dedup_sensor_lines, parse_sensor_lines
 from pitwatch.sources.sql_dump import classify_statements, parse_production_inserts
 from pitwatch.sources.tables import read_table
 from pitwatch.sources.weather import flatten_payloads
@@ -83,9 +83,13 @@ class Inputs:
         return P.daily_production_quality(self.clean)
 
     # sensors
+    @cached_property
+    def sensor_lines(self) -> DataFrame:
+        return dedup_sensor_lines(self.sensors_landed)
+
     @cached_property
     def sensor_rows(self) -> DataFrame:
-        return parse_sensor_rows(self.sensors_landed)
+        return parse_sensor_lines(self.sensor_lines)
 
     @cached_property
     def readings(self) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,7 @@ def audit_stages(i: Inputs) -> dict[str, DataFrame]:
         "dump_statements": i.statements.select("file_name", "stmt_no").distinct(),
         "production_tuples": i.tuples,
         "current_production": i.current,
-        "sensor_lines": i.sensors_landed.select("source_file", "line_no").distinct(),
+        "sensor_lines": i.sensor_lines,
         "sensor_rows": i.sensor_rows,
         "weather_days": i.weather,
         "daily_metrics": i.daily_metrics,
@@ -115,6 +115,34 @@ class RunFolders:
         return f"{self.root}/load_audit"
 
 
+def _observed_sensor_counts(inputs: Inputs) -> tuple[Observation, Observation] | None:
+    """Attach row counters to the sensor lines and rows feeding the machine-day stats.
+
+    The counts are then filled in by the pass that computes the stats, so
+    the run's audit needs no extra pass over the sensor data.  Only possible
+    while those stages are not yet built.
+    """
+    if any(name in inputs.__dict__ for name in ("sensor_lines", "sensor_rows", "readings", "machine_stats")):
+        return None
+    lines_seen, rows_seen = Observation("sensor_lines"), Observation("sensor_rows")
+    inputs.sensor_lines = inputs.sensor_lines.observe(lines_seen, F.count(F.lit(1)).alias("rows"))
+    inputs.sensor_rows = inputs.sensor_rows.observe(rows_seen, F.count(F.lit(1)).alias("rows"))
+    return lines_seen, rows_seen
+
+
+def run_audit(inputs: Inputs, observed: tuple[Observation, Observation] | None) -> DataFrame:
+    """Stage counts of a run; sensor counts come from the observed pass when available."""
+    stages = audit_stages(inputs)
+    if observed is None:
+        return L.stage_counts(stages)
+    lines_seen, rows_seen = observed
+    counted = L.stage_counts({k: v for k, v in stages.items() if k not in ("sensor_lines", "sensor_rows")})
+    seen = inputs.spark.createDataFrame(
+        [("sensor_lines", lines_seen.get["rows"]), ("sensor_rows", rows_seen.get["rows"])],
+        "stage string, rows bigint")
+    return counted.unionByName(seen)
+
+
 def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
                     write_detail: bool = True) -> DataFrame:
     """One run of the metrics job; safe to stop at any point and start again.
@@ -131,6 +159,7 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
     spark = inputs.spark
     if run_id in tables.committed_runs(spark, folders.metrics):
         return run_rows(spark, folders.metrics, run_id)
+    observed = _observed_sensor_counts(inputs)
     # Stages read by several outputs; all are per shift, per machine-day or
     # per day, so they stay small next to the sensor input.
     shared = [inputs.current, inputs.dpq, inputs.machine_stats, inputs.weather]
@@ -138,13 +167,14 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not inputs.current.isEmpty():
+            inputs.machine_stats.count()
             metrics = tables.conform(inputs.daily_metrics, DAILY_METRICS)
             staged = [tables.stage_append(quarantine_lines(inputs.sensors_landed), folders.quarantine,
                                           run_id, sort_by=["source_file", "line_no"])]
             if write_detail:
                 staged.append(tables.stage_append(tables.conform(detail_of(inputs), METRICS_DETAIL),
                                                   folders.detail, run_id))
-            audit = L.stage_counts(audit_stages(inputs)).select("stage", "rows")
+            audit = run_audit(inputs, observed).select("stage", "rows")
             staged.append(tables.stage_append(audit, folders.audit, run_id))
             staged.append(tables.stage_append(metrics, folders.metrics, run_id, sort_by=["date", "mine_id"]))
             tables.commit_staged(spark, staged)

@@ -22,20 +22,26 @@ SENSOR_COLUMNS = ("source_file", "line_no", "received_at", "reading_ts", "readin
 _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
-def parse_sensor_rows(landed: DataFrame) -> DataFrame:
-    """Readable sensor lines, each (source_file, line_no) once.
-
-    Rows are hash-partitioned by (source_file, line_no) and de-duplicated
-    inside each partition: the one shuffle the de-duplication needs, with no
-    map-side pass over the raw text, and the text parsing runs after it,
-    spread over the partitions whatever the layout of the landed files.
-    Rows whose reading time is null or not in the accepted form are dropped;
-    fuel text that is empty, 'NA' or not a number becomes null.
+def dedup_sensor_lines(landed: DataFrame) -> DataFrame:
+    """Landed lines, each (source_file, line_no) once.
+
+    Rows are hash-partitioned by the line key and de-duplicated inside each
+    partition: the one shuffle the de-duplication needs, with no map-side
+    pass over the raw text.
+    """
+    return (landed.select("source_file", "line_no", "received_at", "timestamp",
+                          "equipment_id", "status", "fuel_consumption")
+            .repartition("source_file", "line_no")
+            .dropDuplicates(["source_file", "line_no"]))
+
+
+def parse_sensor_lines(lines: DataFrame) -> DataFrame:
+    """Typed readings of de-duplicated lines; unreadable reading times are dropped.
+
+    Fuel text that is empty, 'NA' or not a number becomes null.  The parsing
+    runs after the de-duplication shuffle, spread over its partitions
+    whatever the layout of the landed files.
     """
-    lines = (landed.select("source_file", "line_no", "received_at", "timestamp",
-                           "equipment_id", "status", "fuel_consumption")
-             .repartition("source_file", "line_no")
-             .dropDuplicates(["source_file", "line_no"]))
     return (lines
             .select("source_file", "line_no",
                     F.col("received_at").cast("timestamp_ntz").alias("received_at"),
@@ -47,6 +53,11 @@ def parse_sensor_rows(landed: DataFrame) -> DataFrame:
             .select(*SENSOR_COLUMNS))
 
 
+def parse_sensor_rows(landed: DataFrame) -> DataFrame:
+    """Readable sensor lines, each (source_file, line_no) once, typed."""
+    return parse_sensor_lines(dedup_sensor_lines(landed))
+
+
 def quarantine_reason() -> F.Column:
     """First failing check of a landed sensor line, null when it passes all."""
     ts = parse_reading_ts("timestamp")

@@ -118,3 +118,12 @@ def test_error_in_a_late_output_leaves_no_table_changed(spark, tmp_path):
         tables.commit_staged(spark, staged)
     assert tables.read_table(spark, t1, good.schema).count() == 0
     assert tables.read_table(spark, t2, good.schema).count() == 0
+
+
+def test_job_audit_counts_match_the_standalone_audit(spark, tmp_path):
+    base = data_dir("odd")
+    folders = loads.RunFolders(str(tmp_path / "job"))
+    loads.run_metrics_job(Inputs(spark, base), folders, "run-1", write_detail=False)
+    from pitwatch.sinks.schemas import LOAD_AUDIT
+    recorded = tables.read_table(spark, folders.audit, LOAD_AUDIT).collect()
+    assert_same_rows(recorded, loads.load_audit(spark, base).collect())
