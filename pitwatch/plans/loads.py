@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from pitwatch.plans.metrics import detail_of
 from pitwatch.session import new_run_dir
 from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import DAILY_METRICS, METRICS_DETAIL, METRICS_TABLE
-from pitwatch.sources.sensor_csv import parse_sensor_rows, quarantine_lines
+from pitwatch.sources.sensor_csv import parse_sensor_lines, parse_sensor_rows, quarantine_lines
 from pitwatch.sources.sql_dump import parse_production_inserts
 from pitwatch.sources.weather import flatten_payloads
 
@@ -115,31 +115,34 @@ class RunFolders:
         return f"{self.root}/load_audit"
 
 
-def _observed_sensor_counts(inputs: Inputs) -> tuple[Observation, Observation] | None:
-    """Attach row counters to the sensor lines and rows feeding the machine-day stats.
+def _line_stats(inputs: Inputs) -> DataFrame | None:
+    """Per (date, machine) counts over every de-duplicated line, unreadable ones included.
 
-    The counts are then filled in by the pass that computes the stats, so
-    the run's audit needs no extra pass over the sensor data.  Only possible
-    while those stages are not yet built.
+    Lines with an unreadable time or no machine form their own null groups.
+    The machine-day stats of the run are this table without those groups,
+    and the run's audit sums it, so the audit needs no extra pass over the
+    sensor data.  Only possible while the machine-day stats are not yet built.
     """
-    if any(name in inputs.__dict__ for name in ("sensor_lines", "sensor_rows", "readings", "machine_stats")):
+    if "machine_stats" in inputs.__dict__:
         return None
-    lines_seen, rows_seen = Observation("sensor_lines"), Observation("sensor_rows")
-    inputs.sensor_lines = inputs.sensor_lines.observe(lines_seen, F.count(F.lit(1)).alias("rows"))
-    inputs.sensor_rows = inputs.sensor_rows.observe(rows_seen, F.count(F.lit(1)).alias("rows"))
-    return lines_seen, rows_seen
+    stats = S.machine_day_stats(parse_sensor_lines(inputs.sensor_lines, keep_unreadable=True))
+    inputs.machine_stats = stats.where(F.col("date").isNotNull() & F.col("equipment_id").isNotNull())
+    return stats
 
 
-def run_audit(inputs: Inputs, observed: tuple[Observation, Observation] | None) -> DataFrame:
-    """Stage counts of a run; sensor counts come from the observed pass when available."""
+def run_audit(inputs: Inputs, line_stats: DataFrame | None) -> DataFrame:
+    """Stage counts of a run; sensor counts come from the per-line stats when available."""
     stages = audit_stages(inputs)
-    if observed is None:
+    if line_stats is None:
         return L.stage_counts(stages)
-    lines_seen, rows_seen = observed
     counted = L.stage_counts({k: v for k, v in stages.items() if k not in ("sensor_lines", "sensor_rows")})
-    seen = inputs.spark.createDataFrame(
-        [("sensor_lines", lines_seen.get["rows"]), ("sensor_rows", rows_seen.get["rows"])],
-        "stage string, rows bigint")
+    sensor = line_stats.agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("date").isNotNull(), F.col("readings"))), F.lit(0))
+        .cast("bigint").alias("rows"))
+    seen = sensor.select(F.inline(F.array(
+        F.struct(F.lit("sensor_lines").alias("stage"), F.col("lines").alias("rows")),
+        F.struct(F.lit("sensor_rows").alias("stage"), F.col("rows").alias("rows")))))
     return counted.unionByName(seen)
 
 
@@ -159,22 +162,23 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
     spark = inputs.spark
     if run_id in tables.committed_runs(spark, folders.metrics):
         return run_rows(spark, folders.metrics, run_id)
-    observed = _observed_sensor_counts(inputs)
+    line_stats = _line_stats(inputs)
     # Stages read by several outputs; all are per shift, per machine-day or
     # per day, so they stay small next to the sensor input.
     shared = [inputs.current, inputs.dpq, inputs.machine_stats, inputs.weather]
+    if line_stats is not None:
+        shared.append(line_stats)
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not inputs.current.isEmpty():
-            inputs.machine_stats.count()
             metrics = tables.conform(inputs.daily_metrics, DAILY_METRICS)
             staged = [tables.stage_append(quarantine_lines(inputs.sensors_landed), folders.quarantine,
                                           run_id, sort_by=["source_file", "line_no"])]
             if write_detail:
                 staged.append(tables.stage_append(tables.conform(detail_of(inputs), METRICS_DETAIL),
                                                   folders.detail, run_id))
-            audit = run_audit(inputs, observed).select("stage", "rows")
+            audit = run_audit(inputs, line_stats).select("stage", "rows")
             staged.append(tables.stage_append(audit, folders.audit, run_id))
             staged.append(tables.stage_append(metrics, folders.metrics, run_id, sort_by=["date", "mine_id"]))
             tables.commit_staged(spark, staged)

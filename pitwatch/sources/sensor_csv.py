@@ -35,22 +35,22 @@ def dedup_sensor_lines(landed: DataFrame) -> DataFrame:
             .dropDuplicates(["source_file", "line_no"]))
 
 
-def parse_sensor_lines(lines: DataFrame) -> DataFrame:
+def parse_sensor_lines(lines: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     """Typed readings of de-duplicated lines; unreadable reading times are dropped.
 
-    Fuel text that is empty, 'NA' or not a number becomes null.  The parsing
-    runs after the de-duplication shuffle, spread over its partitions
-    whatever the layout of the landed files.
+    With ``keep_unreadable`` those lines stay, with a null reading time and
+    date.  Fuel text that is empty, 'NA' or not a number becomes null.  The
+    parsing runs after the de-duplication shuffle, spread over its
+    partitions whatever the layout of the landed files.
     """
-    return (lines
-            .select("source_file", "line_no",
-                    F.col("received_at").cast("timestamp_ntz").alias("received_at"),
-                    parse_reading_ts("timestamp").alias("reading_ts"),
-                    "equipment_id", "status",
-                    parse_decimal_text("fuel_consumption").alias("fuel_consumption"))
-            .where(F.col("reading_ts").isNotNull())
-            .withColumn("reading_date", F.to_date("reading_ts"))
-            .select(*SENSOR_COLUMNS))
+    typed = lines.select("source_file", "line_no",
+                         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
+                         parse_reading_ts("timestamp").alias("reading_ts"),
+                         "equipment_id", "status",
+                         parse_decimal_text("fuel_consumption").alias("fuel_consumption"))
+    if not keep_unreadable:
+        typed = typed.where(F.col("reading_ts").isNotNull())
+    return typed.withColumn("reading_date", F.to_date("reading_ts")).select(*SENSOR_COLUMNS)
 
 
 def parse_sensor_rows(landed: DataFrame) -> DataFrame:
