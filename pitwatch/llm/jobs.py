@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwatch.llm import bpe, exact_dedup, mixing, packing, url_filter
+from pitwatch.llm import bpe, exact_dedup, language_id, mixing, near_dedup, packing, repeats, url_filter
 from pitwatch.llm.text import without_blanks
 from pitwatch.sources.tables import read_table
 
@@ -43,3 +43,25 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as packed rows of token ids."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, base_dir, "documents").withColumn("held_out", language_id.held_out())
+    model = language_id.train(docs.filter("doc_id is not null and not held_out"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document loses when passages of 400 bytes that occur elsewhere go."""
+    docs = read_table(spark, base_dir, "documents")
+    runs = F.col("removed")
+    removed = F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["last"] - run["first"])
+    return repeats.remove_repeats(docs).select(
+        "doc_id", (F.octet_length("kept_bytes") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size(runs).cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree by nine tenths."""
+    return near_dedup.link_near_copies(read_table(spark, base_dir, "documents"), words=3, percent=90)
