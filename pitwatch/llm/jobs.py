@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwatch.llm import bpe, exact_dedup, language_id, mixing, near_dedup, packing, repeats, url_filter
+from pitwatch.llm import bpe, exact_dedup, language_id, mixing, near_dedup, packing, quality_rules, repeats, secrets, url_filter
 from pitwatch.llm.text import without_blanks
 from pitwatch.sources.tables import read_table
 
@@ -65,3 +65,19 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by nine tenths."""
     return near_dedup.link_near_copies(read_table(spark, base_dir, "documents"), words=3, percent=90)
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document and whether given and learned rules keep it."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labelled = quality_rules.sample_labelled(docs, read_table(spark, base_dir, "labels"))
+    return quality_rules.judge_quality(docs, quality_rules.learn_rules(labelled)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document shows credentials, with a digest of the certain ones."""
+    found = secrets.scan_secrets(read_table(spark, base_dir, "documents"))
+    count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.CERTAIN],
+                        F.sha2(secrets.spans_text(F.col("certain")), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))

@@ -84,7 +84,7 @@ def signatures(shingles: np.ndarray, percent: int, bounds: list[int], common: np
     """
     found = []
     level = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
-    rare = shingles[~np.isin(shingles, common)] if len(common) else shingles
+    rare = shingles[common[np.searchsorted(common, shingles)] != shingles]
     for at in (level, level + 1):
         parts = parts_of_class(bounds, at, percent)
         if 2 * len(rare) >= len(shingles):
@@ -218,11 +218,15 @@ def _link_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int) -
 
 
 def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of shingles that a bounded sample of the documents has several times."""
+    """Sorted hashes of shingles that a bounded sample of the documents has several times.
+
+    The greatest possible hash ends them, so a search never runs past the end.
+    """
     step = max(1, texts.count() // SAMPLE_DOCUMENTS)
     sample = texts.filter(F.pmod(text_key("text"), F.lit(step)) == 0)
     counted = sample.mapInArrow(partial(_shingle_batches, words=words), "shingle long").groupBy("shingle").count()
-    return np.sort(counted.filter(F.col("count") >= COMMON).toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    found = counted.filter(F.col("count") >= COMMON).toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
+    return np.append(np.sort(found), np.uint64(0xFFFFFFFFFFFFFFFF))
 
 
 def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -32,6 +32,8 @@ ANCHOR = 32
 BLOCK = 1 << 20
 #: Bytes of spans indexed at once, besides what a single anchor needs.
 INDEX_BYTES = 16 << 20
+#: Stands for a missing id in joins.
+NO_ID = -(1 << 63)
 
 
 @cache
@@ -193,11 +195,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     row repeats its whole text, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    text = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_key"),
+    text = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc_key"),
                        text_key("text").alias("text_key"), whole_text("text").alias("text"))
     folder = new_run_dir(spark, "repeats")
     columns = "doc_key long, text_key long, anchor long, span long, start long, width long, repeats long, lead long"
-    (text.filter(F.octet_length("text") >= length).select("doc_key", "text_key", "text")
+    (text.filter(F.octet_length("text") >= length)
      .mapInArrow(partial(_span_batches, length=length), columns).write.parquet(folder))
     spans = spark.read.schema(columns).parquet(folder)
 
@@ -206,7 +208,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     recurring = distinct.groupBy("anchor").agg(F.sum("times").alias("all")).filter("all > 1").select("anchor")
     wanted = distinct.join(recurring, "anchor").select("anchor", "span", "times", "at.*")
 
-    # Both joins with the texts use this one shuffle of them.
+    # Both joins with the texts read the same columns, so they share one shuffle of them.
     keyed = text.repartition("doc_key", "text_key")
     cut = F.expr(f"substring(cast(text as binary), cast(start + 1 as int), cast(width + {length - 1} as int))")
     collections = (wanted.join(keyed, ["doc_key", "text_key"])
@@ -218,6 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     marks = (spans.join(marked, ["anchor", "span"])
              .select("doc_key", "text_key", F.struct((F.col("start") + F.col("first")).alias("first"), end.alias("last")).alias("mark"))
              .groupBy("doc_key", "text_key").agg(F.collect_list("mark").alias("marks")))
-    return (keyed.join(marks, ["doc_key", "text_key"], "left").select("doc_id", "text", "marks")
+    return (keyed.join(marks, ["doc_key", "text_key"], "left")
+            .select(F.nullif("doc_key", F.lit(NO_ID)).alias("doc_id"), "text", "marks")
             .mapInArrow(partial(_cut_batches, length=length),
                         "doc_id long, kept_bytes binary, removed array<struct<first: long, last: long>>"))

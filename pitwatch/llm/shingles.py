@@ -6,16 +6,19 @@ from functools import cache
 
 import numpy as np
 
-_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+_BLANKS = frozenset([0x20, *range(0x09, 0x0E)])
+#: 1 for bytes of words, 0 for blanks.
+_WORD = bytes(b not in _BLANKS for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 20
 
 
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random number per byte value; powers of an odd base and of its inverse, modulo 2 ** 64."""
+    """A random number per byte value, equal for a letter in either case; powers of an odd base
+    and of its inverse, modulo 2 ** 64."""
     values = np.random.default_rng(2).integers(1, 1 << 63, 256, np.uint64)
+    values[65:91] = values[97:123]
     return values, *[np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64))]
 
 
@@ -31,15 +34,18 @@ def word_hashes(text: bytes) -> np.ndarray:
     found, at = [], 0
     while at < len(text):
         end = min(at + _BLOCK, len(text))
-        while end < len(text) and not _BLANK[text[end]]:
+        while end < len(text) and text[end] not in _BLANKS:
             end += 1
-        b = _LOWER[np.frombuffer(text[at:end], np.uint8)]
-        size = _BLOCK if len(b) <= _BLOCK else 1 << len(b).bit_length()
-        values, powers, inverses = _powers(size)
-        sums = np.append(np.uint64(0), np.cumsum(values[b] * powers[:len(b)]))
-        edges = np.flatnonzero(np.diff(_BLANK[b], prepend=True, append=True))
+        # A blank on either side makes every word have a start and an end.
+        block = b" " + text[at:end] + b" "
+        values, powers, inverses = _powers(2 * _BLOCK if len(block) <= 2 * _BLOCK else 1 << len(block).bit_length())
+        sums = values[np.frombuffer(block, np.uint8)]
+        sums *= powers[:len(block)]
+        np.cumsum(sums, out=sums)
+        inside = np.frombuffer(block.translate(_WORD), bool)
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
-        found.append(mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)))
+        found.append(mix((sums[ends] - sums[starts]) * inverses[starts]))
         at = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -56,4 +62,5 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     runs = np.zeros(len(hashes) - length + 1, np.uint64)
     for k in range(length):
         runs = mix(runs + np.uint64(k + 1) + hashes[k:len(hashes) - length + 1 + k])
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
