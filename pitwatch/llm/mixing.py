@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwatch.llm.text import count_words
+from pitwatch.session import new_run_dir
 
 #: Length classes per doubling of the length.
 CLASSES_PER_OCTAVE = 8
@@ -129,11 +130,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
     """
     size = F.when(F.col("text").isNull(), F.lit(0).cast("long")).otherwise(count_words("text"))
     draw = F.xxhash64("doc_id", F.substring("text", 1, 64))
-    sizes = (
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "mix")
+    measured = (
         docs.select(*dict.fromkeys([*keep, "source"]), size.alias("size"), draw.alias("draw"))
         .withColumn("length_class", F.floor(F.log2("size") * CLASSES_PER_OCTAVE).cast("int"))
         .withColumn("block", F.pmod("draw", F.lit(RANK_BLOCKS)))
     )
+    # Words are counted once; the steps below read only the columns that they need.
+    measured.write.parquet(folder)
+    sizes = spark.read.schema(measured.schema).parquet(folder)
     targets = source_targets(sizes, weights, max_copies)
     plan = copies_by_class(sizes, targets, max_copies, length_shift)
 

@@ -34,7 +34,7 @@ COMMON = 3
 #: Signatures that a task gathers before it sends them on, about 32 MB.
 HELD_SIGNATURES = 2_000_000
 #: Documents in a block of the product, and columns multiplied at once.
-BLOCK_DOCUMENTS = 2_000
+BLOCK_DOCUMENTS = 1_000
 BLOCK_COLUMNS = 4_096
 
 

@@ -7,15 +7,23 @@ that row in logarithmic time.  Documents longer than a row are split, so no id i
 
 from __future__ import annotations
 
+import base64
+import os
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pitwatch.llm.bpe import as_lists, default_vocabulary, word_table
+from pitwatch.llm.bpe import as_lists
+
+#: How texts are split before merging, as the byte-level vocabularies expect it.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The id after those of the vocabulary, for what documents leave of a row.
+PAD_ID = 50256
 
 #: Ids gathered before they are packed, about 16 MB.
 GROUP_IDS = 4_000_000
@@ -29,6 +37,19 @@ PACKED = T.StructType([
 ])
 
 
+def default_ranks() -> str:
+    """The byte-level vocabulary for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+@cache
+def byte_encoding(ranks: str) -> tiktoken.Encoding:
+    """The encoding of a file with a piece in base 64 and its id on each line."""
+    with open(ranks, "rb") as lines:
+        pieces = {base64.b64decode(piece): int(number) for piece, number in map(bytes.split, lines)}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=pieces, special_tokens={})
+
+
 class FreeSpace:
     """Open rows by their free space, with a segment tree to find the least that suffices."""
 
@@ -96,13 +117,13 @@ def _pack(docs: list[tuple[int | None, np.ndarray]], row_length: int, pad_id: in
          as_lists(ends, pa.int32()), pa.array(doc_ids, pa.list_(pa.int64())), as_lists(starts, pa.int32())], PACKED.names)
 
 
-def _pack_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, row_length: int, pad_id: int) -> Iterator[pa.RecordBatch]:
-    table, group, size = word_table(vocabulary), [], 0
+def _pack_batches(batches: Iterator[pa.RecordBatch], ranks: str, row_length: int, pad_id: int) -> Iterator[pa.RecordBatch]:
+    encoding, group, size = byte_encoding(ranks), [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
-            for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()):
-                ids = table.encode(text)
+            for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
                 group.append((doc, ids))
                 size += len(ids)
                 if size >= GROUP_IDS:
@@ -112,7 +133,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, row_length
         yield _pack(group, row_length, pad_id)
 
 
-def pack_documents(docs: DataFrame, row_length: int = 2048, pad_id: int = 49407, vocabulary: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, row_length: int = 2048, pad_id: int = PAD_ID, ranks: str | None = None) -> DataFrame:
     """Rows of ``row_length`` int32 ids, ready to be stacked into matrices.
 
     * ``input_ids``, ``position_ids``: little-endian int32; positions start anew with each
@@ -123,5 +144,5 @@ def pack_documents(docs: DataFrame, row_length: int = 2048, pad_id: int = 49407,
 
     Texts that are missing or have no ids take no room; an empty table gives no rows.
     """
-    pack = partial(_pack_batches, vocabulary=vocabulary or default_vocabulary(), row_length=row_length, pad_id=pad_id)
+    pack = partial(_pack_batches, ranks=ranks or default_ranks(), row_length=row_length, pad_id=pad_id)
     return docs.select("doc_id", "text").mapInArrow(pack, PACKED)

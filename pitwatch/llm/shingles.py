@@ -10,7 +10,7 @@ _BLANKS = frozenset([0x20, *range(0x09, 0x0E)])
 #: 1 for bytes of words, 0 for blanks.
 _WORD = bytes(b not in _BLANKS for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 
 @cache
