@@ -164,7 +164,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
 
 def repeat_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with its own columns."""
-    mixed = mix_sources(docs, weights, max_copies, keep=docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    mixed = mix_sources(rows, weights, max_copies, keep=["row"])
     return (mixed.filter("copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("row.*"))

@@ -152,11 +152,11 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     rows = labelled.sparkSession.read.parquet(folder)
     names = list(rates())
     values = {name: F.col(name) for name in names}
-    quantiles = rows.filter("poor").approxQuantile(names, QUANTILES, 0.005)
-    # Half-way between values that poor texts have, so that a rule leaves room on either side.
-    thresholds = {name: [(a + b) / 2 for a, b in pairwise(sorted(set(at)))] for name, at in zip(names, quantiles)}
+    quantiles = [rows.filter(side).approxQuantile(names, QUANTILES, 0.005) for side in ("poor", "not poor")]
+    # Half-way between values that texts have, so that a rule leaves room on either side.
+    thresholds = {name: [(a + b) / 2 for a, b in pairwise(sorted({*poor, *good}))] for name, poor, good in zip(names, *quantiles)}
     rules: list[Rule] = []
-    while len(rules) < MAX_RULES:
+    while any(thresholds.values()) and len(rules) < MAX_RULES:
         left = rows.filter(~reduce(lambda a, b: a | b, [_covers(r, values) for r in rules], F.lit(False)))
         rule: Rule = ()
         while len(rule) < MAX_CONDITIONS and (found := _best_condition(left.filter("not pruning").filter(_covers(rule, values)), thresholds)):
