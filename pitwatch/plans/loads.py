@@ -6,6 +6,7 @@ becomes visible all at once and a run id is appended at most once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,7 +20,7 @@ from pitwatch.operators import metrics as M
 from pitwatch.operators import sensors as S
 from pitwatch.plans.inputs import Inputs
 from pitwatch.plans.metrics import detail_of
-from pitwatch.session import new_run_dir
+from pitwatch.session import new_run_dir, shared_root
 from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import DAILY_METRICS, METRICS_DETAIL, METRICS_TABLE
 from pitwatch.sources.sensor_csv import parse_sensor_lines, parse_sensor_rows, quarantine_lines
@@ -70,11 +71,12 @@ def append_metrics(metrics: DataFrame, table_dir: str, load_id: int, loaded_at:
     """Append one run's mine-day metrics to the metrics table (created if absent).
 
     The frame is checked against the table's declared schema first; a frame
-    missing a column or carrying one of another type adds nothing.  Returns
-    every row of the table after the append.
+    missing a column or carrying one of another type adds nothing.  A plain
+    append: the same run appended twice is there twice.  Returns every row of
+    the table after the append.
     """
     rows = tables.conform(L.stamped(_declared(metrics), load_id, loaded_at), METRICS_TABLE)
-    tables.append(rows, table_dir, run_id=f"load-{load_id}", sort_by=["date", "mine_id"])
+    tables.append(rows, table_dir, run_id=f"load-{load_id}-{uuid.uuid4().hex}", sort_by=["date", "mine_id"])
     return tables.read_table(metrics.sparkSession, table_dir, METRICS_TABLE)
 
 
@@ -85,10 +87,11 @@ def replace_metrics(metrics: DataFrame, table_dir: str, load_id: int, loaded_at:
     commit; running the merge again with the same run gives the same table.
     """
     spark = metrics.sparkSession
+    read_version = tables.version(spark, table_dir)
     stored = L.current_metrics(tables.read_table(spark, table_dir, METRICS_TABLE))
     updates = tables.conform(L.stamped(_declared(metrics), load_id, loaded_at), METRICS_TABLE)
     merged = L.keyed_replace(stored, updates)
-    tables.replace(merged, table_dir, sort_by=["date", "mine_id"])
+    tables.replace(merged, table_dir, sort_by=["date", "mine_id"], read_version=read_version)
     return tables.read_table(spark, table_dir, METRICS_TABLE)
 
 
@@ -197,16 +200,19 @@ def run_rows(spark: SparkSession, table_dir: str, run_id: str) -> DataFrame:
 
 
 def daily_production_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole job: landed inputs to mine-day metrics appended to a new metrics table."""
-    folders = RunFolders(new_run_dir(spark, "metrics_job"))
-    return run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1")
+    """The whole job: landed inputs to mine-day metrics appended to the job's metrics table.
+
+    Every call is a run of its own, so two calls append twice.
+    """
+    folders = RunFolders(f"{shared_root(spark)}/pitwatch/metrics_job/tables")
+    return run_metrics_job(Inputs(spark, base_dir), folders, run_id=f"run-{uuid.uuid4().hex}")
 
 
 def etl_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job started, then started again with the same run id: one copy of its rows."""
     folders = RunFolders(new_run_dir(spark, "metrics_job"))
-    run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1", write_detail=False)
-    return run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1", write_detail=False)
+    run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1")
+    return run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1")
 
 
 def affected_dates(full: Inputs, cutoff: str) -> DataFrame:

@@ -18,21 +18,25 @@ SENSOR_FIELDS = ("timestamp", "equipment_id", "status", "fuel_consumption")
 SENSOR_COLUMNS = ("source_file", "line_no", "received_at", "reading_ts", "reading_date",
                   "equipment_id", "status", "fuel_consumption")
 
-# CSV field: a double-quoted string ("" escapes a quote) or plain text.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# CSV field after a comma: a double-quoted string ("" escapes a quote) or plain text.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+
+
+def _csv_fields(line: F.Column) -> F.Column:
+    """Fields of a line; a comma put before it gives every field one, empty first fields too."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
 
 def dedup_sensor_lines(landed: DataFrame) -> DataFrame:
     """Landed lines, each (source_file, line_no) once.
 
-    Rows are hash-partitioned by the line key and de-duplicated inside each
-    partition: the one shuffle the de-duplication needs, with no map-side
-    pass over the raw text.
+    Copies of a line are equal in every column, so they are hashed whole
+    inside the partitions of the line key: one shuffle and no sort.
     """
     return (landed.select("source_file", "line_no", "received_at", "timestamp",
                           "equipment_id", "status", "fuel_consumption")
             .repartition("source_file", "line_no")
-            .dropDuplicates(["source_file", "line_no"]))
+            .distinct())
 
 
 def parse_sensor_lines(lines: DataFrame, keep_unreadable: bool = False) -> DataFrame:
@@ -76,7 +80,7 @@ def quarantine_lines(landed: DataFrame) -> DataFrame:
     return (landed
             .select("source_file", "line_no", "timestamp", "equipment_id", "status", "fuel_consumption")
             .repartition("source_file", "line_no")
-            .dropDuplicates(["source_file", "line_no"])
+            .distinct()
             .select("source_file", "line_no", quarantine_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -93,7 +97,7 @@ def read_sensor_csv_files(spark: SparkSession, path: str) -> DataFrame:
              .select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
                      F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("lines")))
-    header = F.transform(F.regexp_extract_all(F.element_at("lines", 1), F.lit(_CSV_FIELD), 1),
+    header = F.transform(_csv_fields(F.element_at("lines", 1)),
                          lambda h: F.lower(F.trim(h)))
     lines = (files.withColumn("header", header)
              .select("source_file", "received_at", "header",
@@ -101,7 +105,7 @@ def read_sensor_csv_files(spark: SparkSession, path: str) -> DataFrame:
              .where(F.col("pos") > 0)
              .select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                      "received_at", "header",
-                     F.regexp_extract_all("line", F.lit(_CSV_FIELD), 1).alias("fields")))
+                     _csv_fields(F.col("line")).alias("fields")))
 
     def field(name: str) -> F.Column:
         idx = F.array_position("header", F.lit(name)).cast("int")

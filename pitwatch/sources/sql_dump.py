@@ -27,10 +27,14 @@ _INSERT = (
 )
 _ANY_INSERT = r"(?s)^\s*(?i:insert)\s"
 _COMMENT = r"(?s)^\s*(--|/\*)"
-# One parenthesised value tuple; it may span lines.
-_TUPLE = r"\(([^()]*)\)"
-# One value inside a tuple: a quoted string ('' escapes a quote) or a bare word.
-_TOKEN = r"'(?:[^']|'')*'|[^,\s][^,]*"
+# A quoted string, in which '' or \' stands for a quote.
+_QUOTED = r"'[^'\\]*+(?:(?:''|\\.)[^'\\]*+)*+'"
+# One parenthesised value tuple; it may span lines and hold parentheses in quotes.
+_TUPLE = rf"(?s)\(([^()']*+(?:{_QUOTED}[^()']*+)*+)\)"
+# One value inside a tuple: a quoted string or a bare word.
+_TOKEN = rf"(?s){_QUOTED}|[^,\s][^,]*"
+# What may be left of a VALUES clause without its tuples.
+_BETWEEN_TUPLES = r"^[\s,]*;?\s*$"
 
 KIND_PRODUCTION = "production_insert"
 KIND_OTHER_INSERT = "other_insert"
@@ -58,6 +62,16 @@ def value_tuples() -> Column:
     return F.regexp_extract_all(body, F.lit(_TUPLE), 1)
 
 
+def _readable_values() -> Column:
+    """True when an insert has tuples and nothing else but separators; fails the job otherwise."""
+    body = F.regexp_extract("statement", _INSERT, 3)
+    rest = F.regexp_replace(body, _TUPLE, "")
+    message = F.concat(F.lit("unreadable production tuple in "), F.col("file_name"),
+                       F.lit(" statement "), F.col("stmt_no").cast("string"), F.lit(": "), F.substring(rest, 1, 200))
+    readable = rest.rlike(_BETWEEN_TUPLES) & (F.length(rest) < F.length(body))
+    return F.when(readable, F.lit(True)).otherwise(F.raise_error(message))
+
+
 def _column_list(default: tuple[str, ...]) -> Column:
     raw = F.regexp_extract("statement", _INSERT, 2)
     listed = F.split(F.lower(F.regexp_replace(raw, r"[`\s()]", "")), ",")
@@ -80,11 +94,12 @@ def parse_production_inserts(statements: DataFrame, table: str = PRODUCTION_TABL
 
     Values bind to the insert's own column list by name (``log_id`` and other
     extra columns are dropped).  A statement landed twice under the same
-    (file_name, stmt_no) yields its rows once.  A tuple whose values cannot be
-    read as the production columns fails the job through ``raise_error``.
+    (file_name, stmt_no) yields its rows once.  The job fails through
+    ``raise_error`` on a tuple whose values cannot be read as the production
+    columns without loss, on text between tuples and on an insert without any.
     """
     prod = (statements
-            .where(statement_kind(table) == KIND_PRODUCTION)
+            .where(F.when(statement_kind(table) == KIND_PRODUCTION, _readable_values()).otherwise(F.lit(False)))
             .select("file_name", "exported_at", "stmt_no",
                     _column_list(default_columns).alias("cols"),
                     F.posexplode(value_tuples()).alias("tuple_no", "tuple_text")))
@@ -108,8 +123,7 @@ def parse_production_inserts(statements: DataFrame, table: str = PRODUCTION_TABL
         F.col("row").isNull().alias("_shape_bad"),
         date.alias("date"), mine.alias("mine_id"), raw_shift.alias("shift"),
         tons.alias("tons_extracted"), grade.alias("quality_grade"),
-        (raw_tons.isNotNull() & tons.isNull()).alias("_tons_bad"),
-        (raw_grade.isNotNull() & grade.isNull()).alias("_grade_bad"))
+        _lossy(raw_tons, tons).alias("_tons_bad"), _lossy(raw_grade, grade).alias("_grade_bad"))
     unreadable = (F.col("_shape_bad") | F.col("date").isNull() | F.col("mine_id").isNull()
                   | F.col("shift").isNull() | F.col("_tons_bad") | F.col("_grade_bad"))
     message = F.concat(F.lit("unreadable production tuple in "), F.col("file_name"),
@@ -124,11 +138,16 @@ def parse_production_inserts(statements: DataFrame, table: str = PRODUCTION_TABL
             .drop("tuple_no"))
 
 
+def _lossy(raw: Column, typed: Column) -> Column:
+    """Whether a written number is unreadable or has more digits than its column."""
+    return raw.isNotNull() & ~F.coalesce(raw.try_cast("decimal(38,12)") == typed, F.lit(False))
+
+
 def _unquote(tok: Column) -> Column:
-    """Token text as a value: NULL -> null, quotes removed, '' -> '."""
+    """Token text as a value: NULL -> null, quotes removed, '' and \\' -> '."""
     t = F.regexp_replace(tok, r"^\s+|\s+$", "")
     quoted = t.startswith("'") & t.endswith("'") & (F.length(t) >= 2)
-    inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), "''", "'")
+    inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), r"''|\\'", "'")
     return (F.when(F.upper(t) == "NULL", F.lit(None).cast("string"))
             .when(quoted, inner)
             .otherwise(t))

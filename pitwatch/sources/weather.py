@@ -19,7 +19,7 @@ def with_payload_status(payloads: DataFrame) -> DataFrame:
     """Payloads (each payload_id once) with ``status`` and the three arrays."""
     body = F.col("body")
     v = F.try_parse_json(body)
-    is_object = F.ltrim(body).startswith("{") & v.isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     times = F.try_variant_get(v, "$.daily.time", "array<string>")
     temps = F.try_variant_get(v, "$.daily.temperature_2m_mean", "array<double>")
     precs = F.try_variant_get(v, "$.daily.precipitation_sum", "array<double>")

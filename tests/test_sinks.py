@@ -127,3 +127,49 @@ def test_job_audit_counts_match_the_standalone_audit(spark, tmp_path):
     from pitwatch.sinks.schemas import LOAD_AUDIT
     recorded = tables.read_table(spark, folders.audit, LOAD_AUDIT).collect()
     assert_same_rows(recorded, loads.load_audit(spark, base).collect())
+
+
+def test_two_writers_keep_both_appends(spark, tmp_path, monkeypatch):
+    t, df = str(tmp_path / "t"), spark.createDataFrame([(1, "a")], SCHEMA)
+    tables.append(df, t, "run-1")
+    # The second writer saw the table before the first one's append.
+    real, stale = tables.version, iter([0])
+    monkeypatch.setattr(tables, "version", lambda *a: 0 if next(stale, None) == 0 else real(*a))
+    tables.append(df, t, "run-2")
+    assert tables.read_table(spark, t, df.schema).count() == 2
+
+
+def test_append_during_a_merge_is_not_lost(spark, tmp_path):
+    t, df = str(tmp_path / "t"), spark.createDataFrame([(1, "a")], SCHEMA)
+    tables.append(df, t, "run-1")
+    read_version = tables.version(spark, t)
+    tables.append(df, t, "run-2")
+    with pytest.raises(tables.ConcurrentChange):
+        tables.replace(df, t, read_version=read_version)
+    assert tables.read_table(spark, t, df.schema).count() == 2
+
+
+def test_plain_append_twice_doubles_the_run(spark, tmp_path):
+    metrics, t = Inputs(spark, data_dir("odd")).daily_metrics, str(tmp_path / "metrics")
+    once = loads.append_metrics(metrics, t, 5, "2026-03-01 00:00:00").count()
+    assert loads.append_metrics(metrics, t, 5, "2026-03-01 00:00:00").count() == 2 * once
+
+
+@pytest.mark.parametrize("stop_at", [0, 2, 3])
+@pytest.mark.parametrize("step", ["_write_data", "_commit"])
+def test_job_stopped_anywhere_leaves_one_copy(spark, tmp_path, monkeypatch, step, stop_at):
+    folders, calls, real = loads.RunFolders(str(tmp_path / "job")), iter(range(99)), getattr(tables, step)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == stop_at:
+            raise KeyboardInterrupt
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(tables, step, stopping)
+    with pytest.raises(KeyboardInterrupt):
+        loads.run_metrics_job(Inputs(spark, data_dir("odd")), folders, "run-1")
+    monkeypatch.setattr(tables, step, real)
+    inputs = Inputs(spark, data_dir("odd"))
+    assert_same_rows(loads.run_metrics_job(inputs, folders, "run-1").collect(), inputs.daily_metrics.collect())
+    for table in (folders.detail, folders.quarantine, folders.audit, folders.metrics):
+        assert len(tables.live_paths(spark, table)) == 1

@@ -173,3 +173,39 @@ def test_weather_payload_status_and_rows(spark):
 def test_columns_bind_by_name_whatever_order(spark):
     df = spark.createDataFrame(STATEMENTS, SCHEMA).select("statement", "stmt_no", "exported_at", "file_name")
     assert parse_production_inserts(df).where(F.col("file_name") == "f1.sql").count() == 4
+
+
+@pytest.mark.parametrize("values", [
+    "('2025-05-01', 1, 'Day', 1.00, 4.0), ('2025-05-01', 2, 'Day', 1.00, 4.0",
+    "('2025-05-01', 1, 'Day', 1.00, 4.0",
+    "('2025-05-01', 1, 'Day', 1.00, 4.0) lost text ('2025-05-01', 2, 'Day', 1.00, 4.0);",
+    "('2025-05-01', 1, 'Day', 1.239, 4.0);", "('2025-05-01', 1, 'Day', 1.00, 3.05);",
+])
+def test_nothing_in_an_insert_is_passed_over(spark, values):
+    row = ("f.sql", T0, 1, f"INSERT INTO production_logs VALUES {values}")
+    with pytest.raises(PySparkException, match="unreadable production tuple"):
+        parse_production_inserts(spark.createDataFrame([row], "file_name string, exported_at timestamp_ntz, "
+                                                              "stmt_no bigint, statement string")).collect()
+
+
+def test_quoted_parentheses_and_escapes_are_text(spark):
+    row = ("f.sql", T0, 1, r"INSERT INTO production_logs (note, date, mine_id, shift, tons_extracted, quality_grade) "
+                           r"VALUES ('a (b), it''s \'so\'', '2025-05-01', 1, 'Day', 1.230, 4);")
+    got = parse_production_inserts(spark.createDataFrame([row], "file_name string, exported_at timestamp_ntz, "
+                                                                "stmt_no bigint, statement string")).collect()
+    assert [(r.mine_id, r.shift, r.tons_extracted, r.quality_grade) for r in got] == [(1, "Day", Decimal("1.23"), Decimal("4.0"))]
+
+
+def test_csv_line_may_start_with_an_empty_field(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("timestamp,equipment_id,status,fuel_consumption\n,HT-1,active,1.5\n")
+    row = read_sensor_csv_files(spark, str(tmp_path / "*.csv")).collect()[0]
+    assert (row.timestamp, row.equipment_id, row.status, row.fuel_consumption) == (None, "HT-1", "active", "1.5")
+
+
+def test_weather_body_may_start_with_any_blank(spark):
+    good = '{"daily": {"time": ["2025-05-01"], "temperature_2m_mean": [1.0], "precipitation_sum": [0.0]}}'
+    bodies = ["\n\t" + good, "[" + good + "]", good[:-1], "12"]
+    rows = [(n, T0, "2025-05-01", "2025-05-01", 200, body) for n, body in enumerate(bodies)]
+    got = with_payload_status(spark.createDataFrame(
+        rows, "payload_id bigint, fetched_at timestamp_ntz, start_date string, end_date string, http_status int, body string"))
+    assert {r.payload_id: r.status for r in got.collect()} == {0: "ok", 1: "not_json", 2: "not_json", 3: "not_json"}
