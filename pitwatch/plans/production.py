@@ -10,6 +10,8 @@ from pitwatch.plans.inputs import Inputs
 from pitwatch.session import new_run_dir
 from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import CURRENT_PRODUCTION, PRODUCTION_LOGS
+from pitwatch.sources.sql_dump import parse_production_inserts, statements_of_files
+from pitwatch.sources.tables import read_table
 
 
 def sql_dump_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,6 +19,11 @@ def sql_dump_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).tuples
 
 
+def sql_dump_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed production rows of whole export files, one per value tuple."""
+    return parse_production_inserts(statements_of_files(read_table(spark, base_dir, "export_files"))).drop("stmt_no")
+
+
 def write_current_production(inputs: Inputs, table_dir: str) -> DataFrame:
     """Merge the exports into the current production table and switch to the new version."""
     tables.replace(inputs.current, table_dir, sort_by=["date", "mine_id", "shift"])

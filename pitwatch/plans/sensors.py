@@ -9,7 +9,13 @@ from pitwatch.plans.inputs import Inputs
 from pitwatch.session import new_run_dir
 from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import QUARANTINE
-from pitwatch.sources.sensor_csv import quarantine_lines
+from pitwatch.sources.sensor_csv import lines_of_files, quarantine_lines
+from pitwatch.sources.tables import read_table
+
+
+def sensor_csv_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed rows of whole sensor CSV files, with the line that each record starts on."""
+    return lines_of_files(read_table(spark, base_dir, "sensor_files"))
 
 
 def sensor_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ same shape straight from raw CSV files, binding the fields by header name.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +22,6 @@ SENSOR_FIELDS = ("timestamp", "equipment_id", "status", "fuel_consumption")
 SENSOR_COLUMNS = ("source_file", "line_no", "received_at", "reading_ts", "reading_date",
                   "equipment_id", "status", "fuel_consumption")
 
-# CSV field after a comma: a double-quoted string ("" escapes a quote) or plain text.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-
-
-def _csv_fields(line: F.Column) -> F.Column:
-    """Fields of a line; a comma put before it gives every field one, empty first fields too."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-
-
 def dedup_sensor_lines(landed: DataFrame) -> DataFrame:
     """Landed lines, each (source_file, line_no) once.
 
@@ -85,34 +80,52 @@ def quarantine_lines(landed: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def csv_records(content: str) -> Iterator[tuple[int, list[str | None]]]:
+    """Line number and sensor fields of each record after the header of one CSV text.
+
+    Fields bind to the header by name.  A record's number is that of the line
+    it starts on; empty lines count but are no records.  Empty fields are null.
+    """
+    csv.field_size_limit(1 << 30)
+    reader = csv.reader(line + "\n" for line in content.removeprefix("\ufeff").split("\n"))
+    header = [name.strip().lower() for name in next(reader)]
+    places = [header.index(name) for name in SENSOR_FIELDS]
+    start = reader.line_num + 1
+    for fields in reader:
+        if fields:
+            yield start, [fields[at] or None if at < len(fields) else None for at in places]
+        start = reader.line_num + 1
+
+
+def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            if records := list(csv_records(file["content"])):
+                columns = [pa.array(values, pa.string()) for values in zip(*[fields for _, fields in records])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file["source_file"]] * len(records), pa.string()), pa.array([n for n, _ in records], pa.int64()),
+                     pa.array([file["received_at"]] * len(records), pa.timestamp("us")), *columns],
+                    ["source_file", "line_no", "received_at", *SENSOR_FIELDS])
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Landed-row shape of whole sensor CSV files (``source_file``, ``landed_at``, ``content``).
+
+    A file landed twice counts once.  A header that lacks a sensor field fails the job.
+    """
+    return (files.dropDuplicates(["source_file"])
+            .select("source_file", F.col("landed_at").cast("timestamp_ntz").alias("received_at"), "content")
+            .mapInArrow(_record_batches, "source_file string, line_no bigint, received_at timestamp_ntz, "
+                        + ", ".join(f"{name} string" for name in SENSOR_FIELDS)))
+
+
 def read_sensor_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed-row shape from raw sensor CSV files with a header line.
+    """Landed-row shape of the sensor CSV files under a path.
 
-    Each file is read whole so that line numbers are exact; files are small
-    (one per landing window), and many files are read in parallel.  Fields
-    bind to the header by name, so reordered or extra columns are fine; a
-    missing path raises.  ``received_at`` is the file's modification time.
+    Each file is read whole, so line numbers are exact; many files are read in
+    parallel.  A missing path raises.  ``received_at`` is the file's
+    modification time.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("source_file"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-                     F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("lines")))
-    header = F.transform(_csv_fields(F.element_at("lines", 1)),
-                         lambda h: F.lower(F.trim(h)))
-    lines = (files.withColumn("header", header)
-             .select("source_file", "received_at", "header",
-                     F.posexplode("lines").alias("pos", "line"))
-             .where(F.col("pos") > 0)
-             .select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                     "received_at", "header",
-                     _csv_fields(F.col("line")).alias("fields")))
-
-    def field(name: str) -> F.Column:
-        idx = F.array_position("header", F.lit(name)).cast("int")
-        raw = F.when(idx > 0, F.try_element_at("fields", idx))
-        unq = F.when(raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2),
-                     F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-                     ).otherwise(raw)
-        return F.when(unq == "", F.lit(None).cast("string")).otherwise(unq).alias(name)
-
-    return lines.select("source_file", "line_no", "received_at", *[field(n) for n in SENSOR_FIELDS])
+    return lines_of_files(spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("content")))

@@ -10,8 +10,12 @@ parsed in parallel, one statement per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PRODUCTION_TABLE = "production_logs"
 
@@ -36,12 +40,45 @@ _TOKEN = rf"(?s){_QUOTED}|[^,\s][^,]*"
 # What may be left of a VALUES clause without its tuples.
 _BETWEEN_TUPLES = r"^[\s,]*;?\s*$"
 
+# Quoted text, kept, or a comment, which counts as a blank.
+_QUOTED_OR_COMMENT = re.compile(r"('(?:[^'\\]|\\.)*')|--[^\n]*|/\*.*?\*/", re.S)
+# Text up to a semicolon outside quotes.
+_STATEMENT = re.compile(r"(?:[^;']|'(?:[^'\\]|\\.)*')+;?", re.S)
+
 KIND_PRODUCTION = "production_insert"
 KIND_OTHER_INSERT = "other_insert"
 KIND_COMMENT = "comment"
 KIND_OTHER = "other"
 
 
+def split_statements(text: str) -> list[str]:
+    """Statements of one export file, without comments."""
+    plain = _QUOTED_OR_COMMENT.sub(lambda found: found[1] or " ", text)
+    return [s for s in _STATEMENT.findall(plain) if s.strip(" \t\r\n;")]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _statements(content: pd.Series) -> pd.Series:
+    return content.map(split_statements)
+
+
+def statements_of_files(files: DataFrame) -> DataFrame:
+    """Statement rows of whole export files (``file_name``, ``exported_at``, ``content``).
+
+    A file landed twice counts once.
+    """
+    return (files.dropDuplicates(["file_name"])
+            .select("file_name", "exported_at", F.posexplode(_statements("content")).alias("pos", "statement"))
+            .select("file_name", "exported_at", (F.col("pos") + 1).cast("bigint").alias("stmt_no"), "statement"))
+
+
+def read_sql_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Statement rows of the ``.sql`` files under a path; their times are those of the files."""
+    return statements_of_files(spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"), F.col("value").alias("content")))
+
+
 def _table_name() -> Column:
     return F.regexp_extract("statement", _INSERT, 1)
 

@@ -14,8 +14,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pitwatch.operators.production import current_production, dump_statement_audit
-from pitwatch.sources.sensor_csv import parse_sensor_rows, quarantine_lines, read_sensor_csv_files
-from pitwatch.sources.sql_dump import classify_statements, parse_production_inserts
+from pitwatch.sources.sensor_csv import lines_of_files, parse_sensor_rows, quarantine_lines, read_sensor_csv_files
+from pitwatch.sources.sql_dump import classify_statements, parse_production_inserts, statements_of_files
 from pitwatch.sources.weather import flatten_payloads, with_payload_status
 
 T0 = dt.datetime(2025, 5, 1, 1, 0, 0)
@@ -209,3 +209,24 @@ def test_weather_body_may_start_with_any_blank(spark):
     got = with_payload_status(spark.createDataFrame(
         rows, "payload_id bigint, fetched_at timestamp_ntz, start_date string, end_date string, http_status int, body string"))
     assert {r.payload_id: r.status for r in got.collect()} == {0: "ok", 1: "not_json", 2: "not_json", 3: "not_json"}
+
+
+def test_whole_export_file(spark):
+    text = ("/* a; b */ -- it's; c\r\nINSERT INTO production_logs_staging VALUES ('2025-05-01', 9, 'Day', 1.00, 4.0);\r\n"
+            "/* x */ insert into production_logs (note, date, mine_id, shift, tons_extracted, quality_grade) values\r\n"
+            "('); INSERT INTO production_logs VALUES (''--\\'', '2025-05-01', 1, 'Day ', 2.50, NULL), -- rest\r\n"
+            "('', '2025-05-02', 1, 'Night', NULL, 4.5)")
+    files = spark.createDataFrame([("a.sql", T0, text)] * 2, "file_name string, exported_at timestamp_ntz, content string")
+    got = parse_production_inserts(statements_of_files(files)).collect()
+    assert sorted((r.date.day, r.shift, r.tons_extracted, r.quality_grade) for r in got) == [
+        (1, "Day ", Decimal("2.50"), None), (2, "Night", None, Decimal("4.5"))]
+
+
+def test_whole_sensor_file(spark):
+    text = ('﻿fuel_consumption,note,"timestamp",equipment_id,status\r\n1.5,"a, ""b""\nc",t1,HT-1,active\r\n\r\n'
+            ',,t2, HT-2 ,"id,le"\r\nNA,x')
+    files = spark.createDataFrame([("a.csv", T0, text)] * 2, "source_file string, landed_at timestamp_ntz, content string")
+    assert [tuple(r)[1:] for r in lines_of_files(files).orderBy("line_no").collect()] == [
+        (2, T0, "t1", "HT-1", "active", "1.5"), (5, T0, "t2", " HT-2 ", "id,le", None), (6, T0, None, None, None, "NA")]
+    with pytest.raises(PySparkException):
+        lines_of_files(files.withColumn("content", F.lit("timestamp,status\nt1,active\n"))).collect()
