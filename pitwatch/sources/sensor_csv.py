@@ -25,13 +25,14 @@ SENSOR_COLUMNS = ("source_file", "line_no", "received_at", "reading_ts", "readin
 def dedup_sensor_lines(landed: DataFrame) -> DataFrame:
     """Landed lines, each (source_file, line_no) once.
 
-    Copies of a line are equal in every column, so they are hashed whole
-    inside the partitions of the line key: one shuffle and no sort.
+    Rows are hash-partitioned by the line key and de-duplicated inside each
+    partition: one shuffle.  Only the key is compared, so columns that a job
+    does not use are never read.
     """
     return (landed.select("source_file", "line_no", "received_at", "timestamp",
                           "equipment_id", "status", "fuel_consumption")
             .repartition("source_file", "line_no")
-            .distinct())
+            .dropDuplicates(["source_file", "line_no"]))
 
 
 def parse_sensor_lines(lines: DataFrame, keep_unreadable: bool = False) -> DataFrame:
