@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Words kept by a worker before it starts its table anew, about 100 MB.
-TABLE_WORDS = 500_000
+#: Words kept by a worker before it starts its table anew, about 140 MB.
+TABLE_WORDS = 700_000
 
 
 def default_vocabulary() -> str:
