@@ -18,8 +18,9 @@ size is known to be small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from pitwatch.functions.columns import safe_ratio
 
@@ -27,15 +28,24 @@ from pitwatch.functions.columns import safe_ratio
 DETAIL_WEATHER_START = "2025-05-12"
 
 
-def rainfall_by_date(daily_prod: DataFrame, weather: DataFrame,
-                     weather_start: str | None = None) -> DataFrame:
-    """Rainfall of the site attached to every mine-day; unknown rain is 0 mm."""
+def _known_rain(weather_start: str | None) -> Column:
+    """Rain in mm; 0 where unknown or before ``weather_start``."""
     rain = F.col("precipitation_sum")
     if weather_start is not None:
         rain = F.when(F.col("date") >= F.lit(weather_start).cast("date"), rain)
+    return F.coalesce(rain, F.lit(0.0))
+
+
+def rainfall_by_date(daily_prod: DataFrame, weather: DataFrame,
+                     weather_start: str | None = None) -> DataFrame:
+    """Rainfall of the site attached to every mine-day; unknown rain is 0 mm."""
     return (daily_prod.select("date", "mine_id")
             .join(weather.select("date", "precipitation_sum"), "date", "left")
-            .select("date", "mine_id", F.coalesce(rain, F.lit(0.0)).alias("rainfall_mm")))
+            .select("date", "mine_id", _known_rain(weather_start).alias("rainfall_mm")))
+
+
+def _trailing_rows(rows: int) -> WindowSpec:
+    return Window.partitionBy("mine_id").orderBy("date").rowsBetween(-(rows - 1), Window.currentRow)
 
 
 def rolling_production_mine(daily_prod: DataFrame, rows: int = 3) -> DataFrame:
@@ -44,17 +54,19 @@ def rolling_production_mine(daily_prod: DataFrame, rows: int = 3) -> DataFrame:
     The window is partitioned by mine, whose rows are bounded by the number
     of calendar days it reported.
     """
-    w = Window.partitionBy("mine_id").orderBy("date").rowsBetween(-(rows - 1), Window.currentRow)
-    return daily_prod.select("date", "mine_id", "total_production_daily",
-                             F.avg("total_production_daily").over(w).alias("rolling_mean_3"))
+    mean = F.avg("total_production_daily").over(_trailing_rows(rows))
+    return daily_prod.select("date", "mine_id", "total_production_daily", mean.alias("rolling_mean_3"))
 
 
 def weather_impact_mine(rolling: DataFrame, rainfall: DataFrame) -> DataFrame:
     """Production minus its trailing mean on rainy mine-days, else 0."""
-    j = rolling.join(rainfall, ["date", "mine_id"])
-    impact = F.when(F.col("rainfall_mm") > 0,
-                    F.col("total_production_daily") - F.col("rolling_mean_3")).otherwise(F.lit(0.0))
-    return j.select("date", "mine_id", "rainfall_mm", impact.alias("weather_impact"))
+    return (rolling.join(rainfall, ["date", "mine_id"])
+            .select("date", "mine_id", "rainfall_mm", _rain_gated_deviation().alias("weather_impact")))
+
+
+def _rain_gated_deviation() -> Column:
+    return F.when(F.col("rainfall_mm") > 0,
+                  F.col("total_production_daily") - F.col("rolling_mean_3")).otherwise(F.lit(0.0))
 
 
 def fuel_efficiency_pairs(fuel: DataFrame, daily_prod: DataFrame) -> DataFrame:
@@ -81,16 +93,18 @@ def daily_metrics(dpq: DataFrame, fleet: DataFrame, weather: DataFrame,
 
     ``dpq`` holds production and quality per mine-day and ``fleet`` the
     fleet totals per date (:func:`pitwatch.operators.sensors.fleet_daily_utilization`).
+    The trailing mean and the date's tons are windows over ``dpq``, bounded by the
+    calendar and by the number of mines, so the exports are parsed once.
     """
-    fleet_eff = (fleet.join(tons_per_date(dpq), "date")
-                 .select("date", "equipment_utilization",
-                         safe_ratio("fuel_total", "tons_total").alias("fuel_efficiency")))
-    rain = rainfall_by_date(dpq, weather, weather_start)
-    impact = weather_impact_mine(rolling_production_mine(dpq), rain)
-    return (dpq.join(impact, ["date", "mine_id"])
-            .join(fleet_eff, "date", "left")
+    tons = F.col("total_production_daily")
+    return (dpq.withColumn("rolling_mean_3", F.avg(tons).over(_trailing_rows(3)))
+            .withColumn("tons_total", F.sum(tons).over(Window.partitionBy("date")))
+            .join(fleet.select("date", "equipment_utilization", "fuel_total"), "date", "left")
+            .join(weather.select("date", "precipitation_sum"), "date", "left")
+            .withColumn("rainfall_mm", _known_rain(weather_start))
             .select("date", "mine_id", "total_production_daily", "average_quality_grade",
-                    "equipment_utilization", "fuel_efficiency", "rainfall_mm", "weather_impact"))
+                    "equipment_utilization", safe_ratio("fuel_total", "tons_total").alias("fuel_efficiency"),
+                    "rainfall_mm", _rain_gated_deviation().alias("weather_impact")))
 
 
 def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFrame,

@@ -87,10 +87,13 @@ def orphan_production_mines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_production_logs(inputs: Inputs, table_dir: str) -> DataFrame:
-    """Replace the analytical production table, partitioned by month and sorted."""
+    """Replace the analytical production table, partitioned by month and sorted.
+
+    Tasks take ranges of days and mines, so a large month is written by several.
+    """
     rows = inputs.current.select("date", "mine_id", "shift", "tons_extracted", "quality_grade",
                                  F.date_format("date", "yyyy-MM").alias("month"))
-    tables.replace(rows.repartition("month"), table_dir,
+    tables.replace(rows.repartitionByRange("date", "mine_id"), table_dir,
                    sort_by=["date", "mine_id"], partition_by=["month"])
     return tables.read_table(inputs.spark, table_dir, PRODUCTION_LOGS)
 

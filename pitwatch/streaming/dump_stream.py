@@ -2,15 +2,19 @@
 
 Export files land as Parquet files of statement rows (one landed file per
 export file).  The stream reads one file per micro-batch, parses its
-production tuples and merges them into the current production table with the
-keyed-replace rule (latest exported_at wins, then the greater file_name).
-Each merge is one table commit tagged with the batch id; a batch replayed
-after a stop finds its tag committed and does nothing, and a re-landed export
-file merges to the same rows, so it changes nothing either.
+production tuples and appends them to the current production table, which is
+read with the keyed-replace rule (latest exported_at wins, then the greater
+file_name).  Each append is one table commit that names its export files; a file
+named by a commit is skipped, whether its batch is replayed after a stop or the
+file has landed again.  So a file costs its own rows, not the whole table; now and
+then the appended rows are folded into one row per shift.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +25,9 @@ from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import CURRENT_PRODUCTION
 from pitwatch.sources.sql_dump import parse_production_inserts
 
+#: Appends after which the table is folded into one row per shift.
+FOLD_AFTER = 100
+
 STATEMENT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("exported_at", T.TimestampNTZType()),
     T.StructField("stmt_no", T.LongType()), T.StructField("statement", T.StringType()),
@@ -33,29 +40,32 @@ def statement_stream(spark: SparkSession, landing_path: str, files_per_batch: in
             .parquet(landing_path))
 
 
-def merge_into_current(stored: DataFrame, tuples: DataFrame) -> DataFrame:
-    """Current production after merging new tuples.
+def _run_id(file_names: Iterable[str]) -> str:
+    """Names of export files as the run id of their commit, joined by commas."""
+    return ",".join(quote(name, safe="").replace("~", "%7E") for name in file_names)
+
+
+def applied_files(spark: SparkSession, table_dir: str) -> set[str]:
+    """Export files that the table holds."""
+    return {unquote(name) for run in tables.committed_runs(spark, table_dir) for name in run.split(",")}
+
 
-    Stored rows carry the file_name and exported_at they won with, so the
-    keyed-replace rule applied to stored rows plus new tuples gives the new
-    table in one aggregate; a re-landed file ties with itself and changes
-    nothing.
-    """
-    incoming = tuples.select(*CURRENT_PRODUCTION.fieldNames())
-    return current_production(stored.select(*CURRENT_PRODUCTION.fieldNames()).unionByName(incoming))
+def fold(spark: SparkSession, table_dir: str) -> None:
+    """Rewrite the table with one row per shift."""
+    read_version = tables.version(spark, table_dir)
+    tables.replace(current_table(spark, table_dir), table_dir, sort_by=["date", "mine_id", "shift"], read_version=read_version)
 
 
 def start_dump_upsert(stream: DataFrame, table_dir: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        run = f"batch-{batch_id}"
-        if tables.latest_run(spark, table_dir) == run:
-            return
-        stored = tables.read_table(spark, table_dir, CURRENT_PRODUCTION)
-        merged = merge_into_current(stored, parse_production_inserts(batch))
-        tables.replace(merged.select(*CURRENT_PRODUCTION.fieldNames()), table_dir,
-                       sort_by=["date", "mine_id", "shift"], run_id=run)
+        landed = {row["file_name"] for row in batch.select("file_name").distinct().collect()}
+        if new := sorted(landed - applied_files(spark, table_dir)):
+            tuples = parse_production_inserts(batch.where(F.col("file_name").isin(new)))
+            tables.append(tuples.select(*CURRENT_PRODUCTION.fieldNames()), table_dir, run_id=_run_id(new))
+            if len(tables.live_paths(spark, table_dir)) > FOLD_AFTER:
+                fold(spark, table_dir)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -63,6 +73,7 @@ def start_dump_upsert(stream: DataFrame, table_dir: str, checkpoint: str,
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tables.read_table(spark, table_dir, CURRENT_PRODUCTION).select(
+    """Each shift's current values, with the export file that they came from."""
+    return current_production(tables.read_table(spark, table_dir, CURRENT_PRODUCTION)).select(
         "date", "mine_id", "shift", "tons_extracted", "quality_grade", "file_name",
         F.col("exported_at").cast("timestamp_ntz").alias("exported_at"))

@@ -123,3 +123,9 @@ def test_dump_round_trip(spark, records, rnd):
     got = [(r.date, r.mine_id, r.shift, r.tons_extracted, r.quality_grade)
            for r in parse_production_inserts(df).collect()]
     assert Counter(got) == Counter(records)
+
+
+def test_mine_day_metrics_parse_the_exports_once(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    plan = i.daily_metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("statement#") and plan.count("Relation [file_name") == 1
