@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Words kept by a worker before it starts its table anew, about 140 MB.
-TABLE_WORDS = 700_000
+#: Words kept by a worker before it starts its table anew, about 60 MB.
+TABLE_WORDS = 300_000
+#: Documents encoded or decoded at once, which bounds what a worker holds of them.
+ROWS = 1000
 
 
 def default_vocabulary() -> str:
@@ -61,11 +63,11 @@ def as_lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays) if arrays else [], kind))
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
     table = word_table(vocabulary)
     for whole in batches:
-        for start in range(0, whole.num_rows, rows):
-            batch = whole.slice(start, rows)
+        for start in range(0, whole.num_rows, ROWS):
+            batch = whole.slice(start, ROWS)
             ids = [table.encode(text) for text in batch.column("text").cast(pa.binary()).to_pylist()]
             kept = [batch.column(name) for name in batch.schema.names if name != "text"]
             names = [name for name in batch.schema.names if name != "text"]
@@ -92,11 +94,13 @@ def _pieces(vocabulary: str) -> np.ndarray:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
     pieces = _pieces(vocabulary)
-    for batch in batches:
-        ids = batch.column("ids")
-        flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-        texts = pa.array([" ".join(pieces[flat[a:b]]) for a, b in zip(ends, ends[1:])], pa.string())
-        yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+    for whole in batches:
+        for start in range(0, whole.num_rows, ROWS):
+            batch = whole.slice(start, ROWS)
+            ids = batch.column("ids")
+            flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            texts = pa.array([" ".join(pieces[flat[a:b]]) for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
