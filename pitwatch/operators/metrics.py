@@ -87,24 +87,35 @@ def fuel_efficiency_fleet(fleet: DataFrame, daily_prod: DataFrame) -> DataFrame:
                     safe_ratio("fuel_total", "tons_total").alias("fuel_efficiency")))
 
 
+def with_weather_impact(mine_days: DataFrame, weather: DataFrame, weather_start: str | None = None) -> DataFrame:
+    """``mine_days`` with ``rainfall_mm`` and ``weather_impact``.
+
+    The trailing mean is a window over the mine's days, which the calendar bounds, so
+    production is read once.
+    """
+    mean = F.avg("total_production_daily").over(_trailing_rows(3))
+    return (mine_days.withColumn("rolling_mean_3", mean)
+            .join(weather.select("date", "precipitation_sum"), "date", "left")
+            .withColumn("rainfall_mm", _known_rain(weather_start))
+            .withColumn("weather_impact", _rain_gated_deviation())
+            .drop("rolling_mean_3", "precipitation_sum"))
+
+
 def daily_metrics(dpq: DataFrame, fleet: DataFrame, weather: DataFrame,
                   weather_start: str | None = None) -> DataFrame:
     """One row per (date, mine_id) with every metric of the job.
 
     ``dpq`` holds production and quality per mine-day and ``fleet`` the
     fleet totals per date (:func:`pitwatch.operators.sensors.fleet_daily_utilization`).
-    The trailing mean and the date's tons are windows over ``dpq``, bounded by the
-    calendar and by the number of mines, so the exports are parsed once.
+    The date's tons are a window over ``dpq``, bounded by the number of mines.
     """
-    tons = F.col("total_production_daily")
-    return (dpq.withColumn("rolling_mean_3", F.avg(tons).over(_trailing_rows(3)))
-            .withColumn("tons_total", F.sum(tons).over(Window.partitionBy("date")))
+    tons_total = F.sum("total_production_daily").over(Window.partitionBy("date"))
+    return (with_weather_impact(dpq, weather, weather_start)
+            .withColumn("tons_total", tons_total)
             .join(fleet.select("date", "equipment_utilization", "fuel_total"), "date", "left")
-            .join(weather.select("date", "precipitation_sum"), "date", "left")
-            .withColumn("rainfall_mm", _known_rain(weather_start))
             .select("date", "mine_id", "total_production_daily", "average_quality_grade",
                     "equipment_utilization", safe_ratio("fuel_total", "tons_total").alias("fuel_efficiency"),
-                    "rainfall_mm", _rain_gated_deviation().alias("weather_impact")))
+                    "rainfall_mm", "weather_impact"))
 
 
 def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFrame,

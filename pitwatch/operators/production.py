@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwatch.functions.columns import (clamp_at_zero, month_of, normalise_shift, plain_mean)
+from pitwatch.functions.columns import SHIFTS, clamp_at_zero, month_of, normalise_shift, plain_mean
 from pitwatch.sources.sql_dump import KIND_PRODUCTION
 
 PRODUCTION_KEY = ["date", "mine_id", "shift"]
@@ -74,6 +74,31 @@ def daily_production_quality(clean: DataFrame) -> DataFrame:
                  plain_mean("quality_grade").alias("average_quality_grade")))
 
 
+def daily_production_history(tuples: DataFrame) -> DataFrame:
+    """What each mine-day's tonnage and mean grade were known to be, and from when to when.
+
+    Only exports that hold a mine-day can change it, so its history is a window over those.
+    At each export time a shift has the values of its latest export until then.  Rows that
+    leave both figures as they were are dropped; ``known_to`` is null for what still holds.
+    """
+    values = F.struct("tons_extracted", "quality_grade")
+    exports = (tuples.withColumn("shift", normalise_shift("shift")).groupBy("date", "mine_id", "exported_at")
+               .agg(*[F.max_by(values, F.when(F.col("shift") == s, F.col("file_name"))).alias(s) for s in SHIFTS]))
+    by_time = Window.partitionBy("date", "mine_id").orderBy("exported_at")
+    known = exports.select("date", "mine_id", "exported_at", *[F.last(s, ignorenulls=True).over(by_time).alias(s) for s in SHIFTS])
+    grades = [F.col(f"{s}.quality_grade") for s in SHIFTS]
+    none = F.lit(0).cast("decimal(10,2)")
+    tons = sum(F.coalesce(clamp_at_zero(f"{s}.tons_extracted"), none) for s in SHIFTS).cast("double")
+    graded = F.nullif(sum(g.isNotNull().cast("int") for g in grades), F.lit(0))
+    grade = sum(F.coalesce(g, F.lit(0).cast("decimal(3,1)")) for g in grades).cast("double") / graded
+    states = known.select("date", "mine_id", "exported_at", F.struct(
+        tons.alias("total_production_daily"), grade.alias("average_quality_grade")).alias("state"))
+    return (states.withColumn("before", F.lag("state").over(by_time))
+            .where(~F.col("state").eqNullSafe(F.col("before")))
+            .select("date", "mine_id", F.col("exported_at").alias("known_from"),
+                    F.lead("exported_at").over(by_time).alias("known_to"), "state.*"))
+
+
 def production_corrections(tuples: DataFrame) -> DataFrame:
     """Each change a later export made to a shift record.
 

@@ -63,6 +63,22 @@ def weather_gap_days(current: DataFrame, daily: DataFrame) -> DataFrame:
     return joined.select("date", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def weather_payload_fetch_gaps(current: DataFrame, payloads: DataFrame, flat: DataFrame) -> DataFrame:
+    """Production dates that no stored fetch gave, with the latest fetch that had asked for them.
+
+    Fetches are spread over the days that they asked for, so dates are joined by equality.
+    """
+    gaps = current.select("date").distinct().join(flat.select("date"), "date", "left_anti")
+    first, last = F.try_to_date("start_date"), F.try_to_date("end_date")
+    asked = (payloads.dropDuplicates(["payload_id"]).where(first <= last)
+             .select("payload_id", F.explode(F.sequence(first, last)).alias("date"))
+             .join(with_payload_status(payloads).select("payload_id", "fetched_at", "status"), "payload_id"))
+    latest = F.max(F.struct("fetched_at", "payload_id", "status"))
+    fetches = asked.groupBy("date").agg(F.count(F.lit(1)).alias("fetches"), latest.alias("f"))
+    return gaps.join(fetches, "date", "left").select(
+        "date", F.coalesce("fetches", F.lit(0)).cast("bigint").alias("fetches"), "f.payload_id", "f.fetched_at", "f.status")
+
+
 def weather_revision_diff(flat: DataFrame, daily: DataFrame) -> DataFrame:
     """Dates whose rainfall differs between fetches, with the kept value."""
     per_value = (flat.groupBy("date", "precipitation_sum")

@@ -680,3 +680,130 @@ SELECT reading_date AS date, equipment_id, count(*) FILTER (WHERE status = 'idle
             THEN CAST(coalesce(sum(fuel_consumption) FILTER (WHERE status = 'idle'), 0) AS DOUBLE)
                  / CAST(sum(fuel_consumption) AS DOUBLE) END AS idle_fuel_share
 FROM sensor_rows WHERE equipment_id IS NOT NULL GROUP BY 1, 2"""
+
+# Readings, active ones, ones in maintenance or breakdown, and fuel of each mine's own machines.
+MINE_USAGE_CTE = SENSOR_ROWS_CTE + """,
+mine_readings AS (
+  SELECT r.*, a.mine_id FROM (
+    SELECT s.*, (SELECT m.assignment_id FROM machine_assignments m
+                 WHERE m.equipment_id = s.equipment_id AND s.reading_date >= m.valid_from
+                   AND s.reading_date <= coalesce(m.valid_to, DATE '9999-12-31')
+                 ORDER BY m.valid_from DESC, m.assignment_id DESC LIMIT 1) AS assignment_id
+    FROM sensor_rows s) r
+  JOIN machine_assignments a USING (assignment_id)
+),
+usage AS (
+  SELECT reading_date AS date, mine_id, count(DISTINCT equipment_id) AS machines, count(*) AS readings,
+         count(*) FILTER (WHERE status = 'active') AS active_readings,
+         count(*) FILTER (WHERE status IN ('maintenance', 'breakdown')) AS down_readings,
+         CAST(coalesce(sum(fuel_consumption), 0) AS DECIMAL(28,4)) AS fuel_total
+  FROM mine_readings GROUP BY 1, 2
+)"""
+
+_MINE_DAYS = ("WITH " + CURRENT_PRODUCTION_CTE + "," + MINE_USAGE_CTE + """,
+mine_days AS (
+  SELECT d.date, d.mine_id, coalesce(machines, 0) AS machines, coalesce(readings, 0) AS readings,
+         coalesce(active_readings, 0) AS active_readings,
+         active_readings * 100.0 / readings AS equipment_utilization,
+         coalesce(fuel_total, 0) AS fuel_total,
+         CASE WHEN d.total_production_daily > 0 THEN CAST(fuel_total AS DOUBLE) / d.total_production_daily END
+           AS fuel_efficiency
+  FROM daily d LEFT JOIN usage USING (date, mine_id)
+)""")
+
+MINE_DAY_UTILIZATION = _MINE_DAYS + """
+SELECT * FROM mine_days"""
+
+PRODUCTION_ACTIVITY_MISMATCH = "WITH " + CURRENT_PRODUCTION_CTE + "," + MINE_USAGE_CTE + """
+SELECT date, mine_id, CASE WHEN coalesce(total_production_daily, 0) > 0 THEN 'tons_without_activity'
+                           ELSE 'activity_without_tons' END AS issue,
+       total_production_daily, coalesce(readings, 0) AS readings, coalesce(active_readings, 0) AS active_readings
+FROM daily FULL JOIN usage USING (date, mine_id)
+WHERE (coalesce(total_production_daily, 0) > 0) <> (coalesce(active_readings, 0) > 0)"""
+
+MONTHLY_MINE_REPORT = _MINE_DAYS + "," + WEATHER_CTE + "," + _IMPACT + """,
+used AS (
+  SELECT mine_id, strftime(date, '%Y-%m') AS month, sum(readings) AS readings, sum(active_readings) AS active_readings,
+         sum(fuel_total) AS fuel_total
+  FROM mine_days GROUP BY 1, 2
+),
+rained AS (
+  SELECT mine_id, strftime(date, '%Y-%m') AS month, count(*) FILTER (WHERE rainfall_mm > 0) AS rainy_days,
+         sum(weather_impact) AS weather_impact
+  FROM impact GROUP BY 1, 2
+),
+produced AS (
+  SELECT mine_id, strftime(date, '%Y-%m') AS month, sum(total_production_daily) AS total_tons, count(*) AS days
+  FROM daily GROUP BY 1, 2
+),
+graded AS (
+  SELECT mine_id, strftime(date, '%Y-%m') AS month,
+         CAST(sum(quality_grade) AS DOUBLE) / nullif(count(quality_grade), 0) AS avg_grade
+  FROM clean GROUP BY 1, 2
+)
+SELECT mine_id, month, mine_name,
+       upper(substr(trim(operational_status), 1, 1)) || lower(substr(trim(operational_status), 2)) AS operational_status,
+       total_tons, days, avg_grade, active_readings * 100.0 / nullif(readings, 0) AS equipment_utilization,
+       CASE WHEN readings > 0 AND total_tons > 0 THEN CAST(fuel_total AS DOUBLE) / total_tons END AS fuel_efficiency,
+       rainy_days, weather_impact
+FROM produced JOIN graded USING (mine_id, month) JOIN used USING (mine_id, month) JOIN rained USING (mine_id, month)
+LEFT JOIN mines USING (mine_id)"""
+
+# The state at each export time, from all files exported until then, without unchanged ones.
+DAILY_PRODUCTION_HISTORY = "WITH " + PRODUCTION_TUPLES_CTE + """,
+shifts AS (
+  SELECT DISTINCT date, mine_id, upper(substr(trim(shift), 1, 1)) || lower(substr(trim(shift), 2)) AS shift,
+         exported_at, file_name, tons_extracted, quality_grade
+  FROM tuples
+),
+times AS (SELECT DISTINCT date, mine_id, exported_at AS t FROM shifts),
+at_time AS (
+  SELECT date, mine_id, t, tons_extracted, quality_grade FROM (
+    SELECT s.*, t, row_number() OVER (PARTITION BY date, mine_id, t, shift ORDER BY exported_at DESC, file_name DESC) AS rn
+    FROM times JOIN shifts s USING (date, mine_id) WHERE exported_at <= t)
+  WHERE rn = 1
+),
+states AS (
+  SELECT date, mine_id, t, CAST(coalesce(sum(greatest(tons_extracted, 0)), 0) AS DOUBLE) AS tons,
+         CAST(sum(quality_grade) AS DOUBLE) / nullif(count(quality_grade), 0) AS grade
+  FROM at_time GROUP BY 1, 2, 3
+),
+changes AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY date, mine_id ORDER BY t)
+  QUALIFY row_number() OVER w = 1 OR lag(tons) OVER w <> tons OR lag(grade) OVER w IS DISTINCT FROM grade
+)
+SELECT date, mine_id, CAST(t AS TIMESTAMP) AS known_from,
+       CAST(lead(t) OVER (PARTITION BY date, mine_id ORDER BY t) AS TIMESTAMP) AS known_to,
+       tons AS total_production_daily, grade AS average_quality_grade
+FROM changes"""
+
+WEATHER_PAYLOAD_FETCH_GAPS = ("WITH " + CURRENT_PRODUCTION_CTE + ", audit AS (" + WEATHER_PAYLOAD_AUDIT + "),"
+                              + WEATHER_CTE + """
+SELECT d.date, count(p.payload_id) AS fetches, max_by(p.payload_id, (p.fetched_at, p.payload_id)) AS payload_id,
+       CAST(max(p.fetched_at) AS TIMESTAMP) AS fetched_at, max_by(a.status, (p.fetched_at, p.payload_id)) AS status
+FROM (SELECT DISTINCT date FROM current_production) d
+LEFT JOIN payloads p ON d.date BETWEEN CAST(p.start_date AS DATE) AND CAST(p.end_date AS DATE)
+LEFT JOIN audit a USING (payload_id)
+WHERE d.date NOT IN (SELECT date FROM flat_ok)
+GROUP BY d.date""")
+
+# The coefficients of a least-squares plane by Cramer's rule.
+DOWNTIME_PRODUCTION_LOSS = "WITH " + CURRENT_PRODUCTION_CTE + "," + MINE_USAGE_CTE + "," + WEATHER_CTE + """,
+days AS (
+  SELECT mine_id, total_production_daily AS y, down_readings / readings AS d, coalesce(precipitation_sum, 0) AS r
+  FROM daily JOIN usage USING (date, mine_id) LEFT JOIN weather USING (date)
+),
+sums AS (
+  SELECT mine_id, count(*) AS days, sum(y) AS total_tons, avg(d) AS downtime_share,
+         var_pop(d) AS dd, var_pop(r) AS rr, covar_pop(d, r) AS dr, covar_pop(d, y) AS dy, covar_pop(r, y) AS ry
+  FROM days GROUP BY mine_id
+),
+fitted AS (
+  SELECT *, CASE WHEN dd > 0 AND rr = 0 THEN -dy / dd
+                 WHEN dd * rr - dr * dr > 1e-9 * dd * rr THEN -(dy * rr - ry * dr) / (dd * rr - dr * dr) END AS loss
+  FROM sums
+)
+SELECT mine_id, days, total_tons, downtime_share, loss AS tons_per_full_downtime,
+       CASE WHEN loss IS NOT NULL THEN greatest(loss, 0) * downtime_share * days END AS lost_tons
+FROM fitted"""

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwatch.operators import metrics as M
+from pitwatch.operators import mine_machines as U
 from pitwatch.operators import production as P
 from pitwatch.operators import sensors as S
 from pitwatch.operators import weather as W
 from pitwatch.operators.analytics import tidy_registry
-from pitwatch.sources.sensor_csv import dedup_sensor_lines, parse_sensor_lines
-from pitwatch.sources.sql_dump import classify_statements, parse_production_inserts
+from pitwatch.sources.sensor_csv import dedup_sensor_lines, lines_of_files, parse_sensor_lines
+from pitwatch.sources.sql_dump import classify_statements, parse_production_inserts, statements_of_files
 from pitwatch.sources.tables import read_table
 from pitwatch.sources.weather import flatten_payloads
 
@@ -53,6 +54,10 @@ class Inputs:
     def mines(self) -> DataFrame:
         return self._read("mines")
 
+    @cached_property
+    def assignments(self) -> DataFrame:
+        return self._read("machine_assignments")
+
     @cached_property
     def metric_loads(self) -> DataFrame:
         return self._read("metric_loads")
@@ -103,6 +108,10 @@ class Inputs:
     def fleet(self) -> DataFrame:
         return S.fleet_daily_utilization(self.machine_stats)
 
+    @cached_property
+    def mine_usage(self) -> DataFrame:
+        return U.mine_day_usage(self.machine_stats, self.assignments)
+
     # weather
     @cached_property
     def weather_flat(self) -> DataFrame:
@@ -120,3 +129,19 @@ class Inputs:
     @cached_property
     def daily_metrics(self) -> DataFrame:
         return M.daily_metrics(self.dpq, self.fleet, self.weather)
+
+
+class FileInputs(Inputs):
+    """The same stages from whole export and sensor files, with metrics of each mine's own machines."""
+
+    @cached_property
+    def statements(self) -> DataFrame:
+        return statements_of_files(self._read("export_files", "exported_at"))
+
+    @cached_property
+    def sensors_landed(self) -> DataFrame:
+        return lines_of_files(self._read("sensor_files", "landed_at"))
+
+    @cached_property
+    def daily_metrics(self) -> DataFrame:
+        return U.mine_metrics(self.dpq, self.mine_usage, self.weather)

@@ -18,7 +18,7 @@ from pitwatch.functions.columns import parse_reading_ts
 from pitwatch.operators import loads as L
 from pitwatch.operators import metrics as M
 from pitwatch.operators import sensors as S
-from pitwatch.plans.inputs import Inputs
+from pitwatch.plans.inputs import FileInputs, Inputs
 from pitwatch.plans.metrics import detail_of
 from pitwatch.session import new_run_dir, shared_root
 from pitwatch.sinks import tables
@@ -208,6 +208,15 @@ def daily_production_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_metrics_job(Inputs(spark, base_dir), folders, run_id=f"run-{uuid.uuid4().hex}")
 
 
+def landed_files_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The job from raw SQL and CSV files, with the metrics of each mine's own machines.
+
+    Every call is a run of its own and appends its rows to the table of this job.
+    """
+    folders = RunFolders(f"{shared_root(spark)}/pitwatch/files_job/tables")
+    return run_metrics_job(FileInputs(spark, base_dir), folders, run_id=f"run-{uuid.uuid4().hex}", write_detail=False)
+
+
 def etl_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job started, then started again with the same run id: one copy of its rows."""
     folders = RunFolders(new_run_dir(spark, "metrics_job"))

@@ -60,6 +60,11 @@ def dump_statement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.dump_statement_audit(Inputs(spark, base_dir).classified)
 
 
+def daily_production_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each mine-day's production as it was known over time, while late and corrected exports came in."""
+    return P.daily_production_history(Inputs(spark, base_dir).tuples)
+
+
 def production_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each change a later export made to a shift record, old and new values side by side."""
     return P.production_corrections(Inputs(spark, base_dir).tuples)

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwatch.operators import analytics as A
 from pitwatch.operators import metrics as M
+from pitwatch.operators import mine_machines as U
 from pitwatch.plans.inputs import Inputs
+from pitwatch.session import new_run_dir
+from pitwatch.sinks import tables
+from pitwatch.sinks.schemas import MONTHLY_REPORT
 
 
 def monthly_production_by_mine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +76,33 @@ def production_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame
     """Each mine's monthly tonnage against the calendar month before."""
     i = Inputs(spark, base_dir)
     return A.production_month_over_month(A.monthly_production_by_mine(i.clean, i.daily_prod))
+
+
+def mine_day_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Utilization and fuel efficiency of each mine's own machines per day."""
+    i = Inputs(spark, base_dir)
+    return U.mine_day_utilization(i.daily_prod, i.mine_usage)
+
+
+def production_activity_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mine-days on which the production log and the machines disagree."""
+    i = Inputs(spark, base_dir)
+    return U.production_activity_mismatch(i.daily_prod, i.mine_usage)
+
+
+def downtime_production_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tons each mine lost to machine downtime, apart from the effect of rain."""
+    i = Inputs(spark, base_dir)
+    return U.downtime_production_loss(i.daily_prod, i.mine_usage, i.weather)
+
+
+def write_monthly_report(inputs: Inputs, table_dir: str) -> DataFrame:
+    """Replace the dashboard's table with the report on all months and return its rows."""
+    report = U.monthly_mine_report(inputs.clean, inputs.mine_usage, inputs.weather, inputs.registry)
+    tables.replace(tables.conform(report, MONTHLY_REPORT), table_dir, sort_by=["mine_id", "month"])
+    return tables.read_table(inputs.spark, table_dir, MONTHLY_REPORT)
+
+
+def monthly_mine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Production, grade, machine use, fuel and weather impact per mine and month, as a dashboard table."""
+    return write_monthly_report(Inputs(spark, base_dir), new_run_dir(spark, "monthly_mine_report"))

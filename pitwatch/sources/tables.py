@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDED_TABLES = ("mines", "dump_statements", "equipment_sensors", "weather_payloads", "metric_loads")
+LANDED_TABLES = ("mines", "dump_statements", "equipment_sensors", "weather_payloads", "metric_loads",
+                 "machine_assignments", "export_files", "sensor_files")
 
 
 def table_path(base_dir: str, name: str) -> str:
