@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwatch.llm.text import text_key, whole_text
+from pitwatch.llm.text import let, text_key, whole_text
 
 #: Kinds that are reported wherever they occur: (pattern, group that must be long, its least length).
 CERTAIN = {
@@ -32,6 +32,8 @@ COMPLEMENTS = {"key": ("identifier", "endpoint", "access"), "identifier": ("key"
 KINDS = [*CERTAIN, *WEAK]
 #: Code points between parts that still belong together.
 SCOPE = 200
+#: Matches whose spans are gathered in one array before it joins the others, as appending copies.
+BLOCK_MATCHES = 256
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
 
@@ -54,7 +56,15 @@ def find_spans(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), found.otherwise(acc["spans"]).alias("spans"))
 
     empty = F.from_json(F.lit("[]"), _SPANS)
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda acc: acc["spans"])
+    blocks = let(steps, lambda all_steps: F.transform(F.sequence(F.lit(1), F.size(all_steps), F.lit(BLOCK_MATCHES)),
+                                                      lambda first: F.slice(all_steps, first, F.lit(BLOCK_MATCHES))))
+
+    def add_block(acc: Column, block: Column) -> Column:
+        walked = F.aggregate(block, F.struct(acc["at"].alias("at"), empty.alias("spans")), add)
+        return let(walked, lambda w: F.struct(w["at"].alias("at"), F.concat(acc["spans"], F.array(w["spans"])).alias("spans")))
+
+    start = F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), f"array<{_SPANS}>").alias("spans"))
+    spans = F.aggregate(blocks, start, add_block, lambda acc: F.flatten(acc["spans"]))
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
