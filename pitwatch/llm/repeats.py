@@ -11,6 +11,9 @@ apart:
    Burrows-Wheeler transform.  Within a run of equal bytes neighbours stay neighbours and their
    match grows by one; only at run ends a match is looked up from the ranges between;
 4. a start whose longest match reaches 400 bytes is marked, and texts lose what marks cover.
+
+A passage in very many texts gives its anchor a span for each text that it meets.  Such an anchor
+is not indexed: the digests of its passages are counted instead, which spreads it over the tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ ANCHOR = 32
 BLOCK = 1 << 20
 #: Bytes of spans indexed at once, besides what a single anchor needs.
 INDEX_BYTES = 16 << 20
+#: Anchors with more distinct spans are not indexed; their passages are counted.
+INDEX_SPANS = 1_000
 #: Stands for a missing id in joins.
 NO_ID = -(1 << 63)
 
@@ -141,6 +146,14 @@ def repeated_starts(groups: np.ndarray, leads: np.ndarray, spans: list[bytes], l
     return marks
 
 
+def _marked_runs(anchors: pa.Array, spans: pa.Array, marks: np.ndarray) -> pa.RecordBatch:
+    """First and last start of each run of marks, a row of ``marks`` per span."""
+    edges = np.diff(np.pad(marks, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    (row, first), last = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
+    return pa.RecordBatch.from_arrays([anchors.take(pa.array(row)), spans.take(pa.array(row)), pa.array(first, pa.int64()), pa.array(last, pa.int64())],
+                                      ["anchor", "span", "first", "last"])
+
+
 def _index_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Marked starts of spans that arrive sorted by anchor, indexed in groups of whole anchors."""
     def index(table: pa.Table) -> pa.RecordBatch:
@@ -148,11 +161,7 @@ def _index_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         marks = repeated_starts(table["anchor"].to_numpy(), table["lead"].to_numpy(), spans, length)
         marks |= (table["times"].to_numpy() > 1)[:, None]  # a merged span recurs whole
         marks &= np.arange(length) < widths[:, None]
-        edges = np.diff(np.pad(marks, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        (row, first), last = np.nonzero(edges == 1), np.nonzero(edges == -1)[1]
-        return pa.RecordBatch.from_arrays(
-            [table["anchor"].combine_chunks().take(pa.array(row)), table["span"].combine_chunks().take(pa.array(row)),
-             pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["anchor", "span", "first", "last"])
+        return _marked_runs(table["anchor"].combine_chunks(), table["span"].combine_chunks(), marks)
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -169,6 +178,29 @@ def _index_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         yield index(pa.Table.from_batches(held))
 
 
+def _passage_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A digest of every passage of the spans, a few spans at once."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 1000):
+            batch = whole.slice(start, 1000)
+            widths = batch.column("width").to_numpy()
+            row = pa.array(np.repeat(np.arange(len(widths)), widths))
+            digests = [xxhash.xxh3_128_digest(span[k:k + length])
+                       for span, width in zip(batch.column("bytes").to_pylist(), widths.tolist()) for k in range(width)]
+            first = np.concatenate([np.arange(width) for width in widths])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests, pa.binary()), *[batch.column(n).take(row) for n in ("anchor", "span", "times")], pa.array(first, pa.int64())],
+                ["passage", "anchor", "span", "times", "first"])
+
+
+def _run_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = batch.column("starts")
+        marks = np.zeros((batch.num_rows, length), bool)
+        marks[np.repeat(np.arange(batch.num_rows), starts.value_lengths().to_numpy()), starts.flatten().to_numpy()] = True
+        yield _marked_runs(batch.column("anchor"), batch.column("span"), marks)
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
@@ -205,16 +237,27 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     distinct = spans.groupBy("anchor", "span").agg(
         F.sum("repeats").alias("times"), F.min(F.struct("doc_key", "text_key", "start", "width", "lead")).alias("at"))
-    recurring = distinct.groupBy("anchor").agg(F.sum("times").alias("all")).filter("all > 1").select("anchor")
-    wanted = distinct.join(recurring, "anchor").select("anchor", "span", "times", "at.*")
+    recurring = (distinct.groupBy("anchor").agg(F.sum("times").alias("all"), F.count("*").alias("spans"))
+                 .filter("all > 1").select("anchor", (F.col("spans") > INDEX_SPANS).alias("crowded")))
+    wanted = distinct.join(recurring, "anchor").select("anchor", "span", "times", "at.*", "crowded")
 
-    # Both joins with the texts read the same columns, so they share one shuffle of them.
+    # All joins with the texts read the same columns, so they share one shuffle of them.
     keyed = text.repartition("doc_key", "text_key")
     cut = F.expr(f"substring(cast(text as binary), cast(start + 1 as int), cast(width + {length - 1} as int))")
-    collections = (wanted.join(keyed, ["doc_key", "text_key"])
-                   .select("anchor", "span", "times", "width", "lead", cut.alias("bytes"))
-                   .repartition("anchor").sortWithinPartitions("anchor"))
-    marked = collections.mapInArrow(partial(_index_batches, length=length), "anchor long, span long, first long, last long")
+
+    def with_bytes(chosen: DataFrame) -> DataFrame:
+        return chosen.join(keyed, ["doc_key", "text_key"]).select("anchor", "span", "times", "width", "lead", cut.alias("bytes"))
+
+    runs = "anchor long, span long, first long, last long"
+    indexed = (with_bytes(wanted.filter("not crowded")).repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(partial(_index_batches, length=length), runs))
+    # Both uses of the passages read one shuffle of their spans.
+    passages = (with_bytes(wanted.filter("crowded")).repartition("anchor", "span")
+                .mapInArrow(partial(_passage_batches, length=length), "passage binary, anchor long, span long, times long, first long"))
+    repeated = passages.groupBy("passage").agg(F.sum("times").alias("all")).filter("all > 1").select("passage")
+    counted = (passages.join(repeated, "passage").groupBy("anchor", "span").agg(F.collect_list("first").alias("starts"))
+               .mapInArrow(partial(_run_batches, length=length), runs))
+    marked = indexed.unionAll(counted)
 
     end = F.when(F.col("repeats") > 1, F.col("start") + F.col("width") * F.col("repeats")).otherwise(F.col("start") + F.col("last"))
     marks = (spans.join(marked, ["anchor", "span"])

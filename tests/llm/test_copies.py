@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -64,6 +65,16 @@ def test_components(spark):
     assert sorted(map(tuple, got)) == [(k, 0) for k in range(21)] + [(30, 30), (31, 30), (33, 30)]
 
 
+def without_repeats(texts: list[str], length: int) -> list[tuple[int, bytes]]:
+    """Each text's number and what is left of it, by counting every passage."""
+    raw, left = [t.encode() for t in texts], []
+    seen = Counter(t[k:k + length] for t in raw for k in range(len(t) - length + 1))
+    for n, text in enumerate(raw):
+        gone = {k + j for k in range(len(text) - length + 1) if seen[text[k:k + length]] > 1 for j in range(length)}
+        left.append((n, bytes(b for k, b in enumerate(text) if k not in gone)))
+    return left
+
+
 def test_repeated_passages(docs, no_docs, odd_texts):
     length, seen = 400, Counter()
     texts = [(t or "").encode() for _, t in odd_texts]
@@ -81,6 +92,27 @@ def test_repeated_passages(docs, no_docs, odd_texts):
     assert repeats.remove_repeats(no_docs, length).count() == 0
 
 
+def test_crowded_anchors_are_spread(spark, monkeypatch):
+    """A passage that meets other text in every document is found without indexing all of it in one task."""
+    length, most = 400, 5
+    monkeypatch.setattr(repeats, "INDEX_SPANS", most, raising=False)
+
+    def index(batches, length):
+        held = list(batches)
+        crowd = Counter(anchor for batch in held for anchor in batch.column("anchor").to_pylist())
+        assert max(crowd.values(), default=0) <= most
+        yield from repeats._index_batches(iter(held), length)
+
+    monkeypatch.setattr(repeats, "_index_batches", index)
+    draw = random.Random(1)
+    letters = lambda count: "".join(draw.choices("abcdefghij ", k=count))
+    passage = letters(900)
+    texts = [letters(500) + passage[n % 3:] + letters(500) for n in range(20)]
+    texts += [letters(500) + passage[:450], texts[0][:480], texts[1][300:]]
+    got = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length).collect()
+    assert sorted((r.doc_id, bytes(r.kept_bytes)) for r in got) == without_repeats(texts, length)
+
+
 def test_full_hashes_are_rare(docs):
     """Only texts that agree in length and prefix are read to the end."""
     refined = exact_dedup.refine_candidates(docs)
