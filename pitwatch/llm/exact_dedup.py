@@ -62,9 +62,10 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     spread = F.coalesce("__full_hash", F.hex("__prefix_hash"))
     joined = refined.withColumn("__group_key", spread).join(groups, "__group_key", "left")
     repeat = F.row_number().over(Window.partitionBy("doc_id", "__group_key").orderBy("__keep_order"))
-    best = F.coalesce(F.col("__keep_order") == F.col("__best"), F.lit(True))
+    # Without a full hash a text has no copy, even if its id and prefix agree with another row.
+    first = (F.col("__keep_order") == F.col("__best")) & (repeat == 1)
     return (
-        joined.withColumn("kept", best & (repeat == 1))
+        joined.withColumn("kept", F.col("__full_hash").isNull() | first)
         .withColumn("keep_id", F.when(F.col("__best").isNull(), F.col("doc_id")).otherwise(F.col("__best.doc_id")))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1)).cast("long"))
         .drop("__group_key", "__best", "__keep_order", "__plain_bytes", "__prefix_hash", "__full_hash")

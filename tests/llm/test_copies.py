@@ -29,6 +29,13 @@ def test_exact_copies(docs, no_docs, odd_texts):
     assert exact_dedup.mark_exact_copies(no_docs).count() == exact_dedup.drop_exact_copies(no_docs).count() == 0
 
 
+def test_texts_with_the_same_id_and_prefix_stay(spark):
+    start = "x" * 300
+    rows = [(1, start + "a"), (1, start + "bc"), (None, start + "def"), (None, start + "ghij")]
+    got = exact_dedup.mark_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.group_size, r.kept) for r in got] == [(1, True)] * 4
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_near_copies(docs, no_docs, odd_texts, words, percent):
     texts = [(i, t) for i, t in odd_texts if i is not None]
