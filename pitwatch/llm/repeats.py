@@ -1,4 +1,4 @@
-"""Remove long passages that occur anywhere else, with a run-length Burrows-Wheeler index.
+"""Remove long passages that occur anywhere else, with a positional Burrows-Wheeler sort.
 
 A passage of 400 bytes can only recur where its anchor recurs: the 32 bytes in it with the
 least hash.  That splits the corpus into small collections, one per anchor, which are indexed
