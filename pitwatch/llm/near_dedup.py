@@ -98,12 +98,21 @@ def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
+def _set_key(shingles: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
+
+
+def _set_id(key: bytes | None) -> int | None:
+    """Half of a set's key.  Two sets that share it by chance are compared together, so no link is lost."""
+    return None if key is None else int.from_bytes(key[:8], "big", signed=True)
+
+
 def _profile_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(text, words) for text in _texts(batch)]
-        keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary())],
-                                         ["doc_id", "n_shingles", "set_key"])
+        keys = [_set_key(s) for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
+                                          pa.array(map(_set_id, keys), pa.int64())], ["doc_id", "n_shingles", "set_key", "set_id"])
 
 
 def _shingle_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -113,10 +122,11 @@ def _shingle_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[
 
 
 def _signature_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
-    bounds, held, docs, size = size_classes(percent), [], [], 0
+    """Signatures with the sets that own them, by blocks; of equal sets that are held together one is signed."""
+    bounds, held, owned, size = size_classes(percent), [], {}, 0
 
     def flush() -> pa.RecordBatch:
-        marks, owners = np.concatenate(held), np.repeat([d for d, _ in docs], [n for _, n in docs])
+        marks, owners = np.concatenate(held), np.repeat(list(owned), list(owned.values()))
         block = (marks >> np.uint64(32)) % np.uint64(blocks)
         order = np.argsort(block, kind="stable")
         edges = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
@@ -126,21 +136,22 @@ def _signature_batches(batches: Iterator[pa.RecordBatch], words: int, percent: i
              pa.array([owners[s].astype(np.int64).tobytes() for _, s in slices], pa.binary())], ["block", "marks", "owners"])
 
     for batch in batches:
-        for doc, text in zip(batch.column("doc_id").to_pylist(), _texts(batch)):
+        for text in _texts(batch):
             shingles = shingle_set(text, words)
-            if len(shingles):
+            owner = _set_id(_set_key(shingles))
+            if owner is not None and owner not in owned:
                 held.append(signatures(shingles, percent, bounds, common))
-                docs.append((doc, len(held[-1])))
+                owned[owner] = len(held[-1])
                 size += len(held[-1])
             if size >= HELD_SIGNATURES:
                 yield flush()
-                held, docs, size = [], [], 0
+                held, owned, size = [], {}, 0
     if size:
         yield flush()
 
 
 def _candidate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links every document to the least one with the same signature, block by block."""
+    """Links every set to the least one with the same signature, block by block."""
     def link(marks: list[bytes], owners: list[bytes]) -> pa.RecordBatch:
         mark, owner = np.frombuffer(b"".join(marks), np.uint64), np.frombuffer(b"".join(owners), np.int64)
         order = np.lexsort((owner, mark))
@@ -239,8 +250,9 @@ def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-copies")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.mapInArrow(partial(_profile_batches, words=words), "doc_id long, n_shingles long, set_key binary").write.parquet(f"{folder}/profiles")
-    profiles = spark.read.schema("doc_id long, n_shingles long, set_key binary").parquet(f"{folder}/profiles")
+    columns = "doc_id long, n_shingles long, set_key binary, set_id long"
+    texts.mapInArrow(partial(_profile_batches, words=words), columns).write.parquet(f"{folder}/profiles")
+    profiles = spark.read.schema(columns).parquet(f"{folder}/profiles")
     texts = texts.filter("doc_id is not null and text is not null")
 
     # Four blocks of signatures a task even out their sizes.
@@ -251,8 +263,8 @@ def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         .repartition("block").sortWithinPartitions("block").mapInArrow(_candidate_batches, "a long, b long"))
 
     sets = (profiles.filter("set_key is not null and doc_id is not null").groupBy("set_key")
-            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    members = sets.join(candidates, sets["first_id"] == candidates["node"]).select("first_id", "copies", "component")
+            .agg(F.min("doc_id").alias("first_id"), F.first("set_id").alias("set_id"), F.count("*").alias("copies")))
+    members = sets.join(candidates, sets["set_id"] == candidates["node"]).select("first_id", "copies", "component")
     cuts = (members.groupBy("component").count().filter("count > 1")
             .select("component", F.ceil(F.col("count") / BLOCK_DOCUMENTS).cast("int").alias("cuts")))
     own = F.pmod(F.xxhash64("first_id"), F.col("cuts")).cast("int")

@@ -66,6 +66,22 @@ def test_large_blocks_are_cut(spark, monkeypatch):
     assert Counter(r.n_links for r in got) == {1: 2, 2: 28}
 
 
+def test_equal_sets_take_part_once(spark, monkeypatch):
+    """Copies bring no edges to the component search, and still count as links."""
+    edges = []
+
+    def search(found):
+        edges.append(found.distinct().count())
+        return connected_components(found)
+
+    monkeypatch.setattr(near_dedup, "connected_components", search)
+    base = [f"w{k}" for k in range(100)]
+    rows = [(n, " ".join(base)) for n in range(40)] + [(40, " ".join(base[1:]))]
+    got = near_dedup.link_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(1), 1, 90).collect()
+    assert [(r.component_id, r.n_links) for r in got] == [(0, 40)] * 41
+    assert edges[0] == 1
+
+
 def test_components(spark):
     chain = [(k, k + 1) for k in range(20)] + [(30, 31), (33, 31), (40, 40)]
     got = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
