@@ -1,27 +1,14 @@
-"""Shared Spark session and helpers for the test suite.
-
-The folder holding the sf0.001, sf0.01, sf0.1 and odd table folders comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""The Spark session that all tests share."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from pitwatch.session import build_session
-from pitwatch.sources.tables import LANDED_TABLES, table_path
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -33,45 +20,3 @@ def spark() -> SparkSession:
               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck_rows(base_dir: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in LANDED_TABLES:
-        path = table_path(base_dir, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
-
-
-def normalised(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(actual, expected, rel: float = 1e-9) -> None:
-    a, e = normalised(actual), normalised(expected)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for ra, re in zip(a, e):
-        assert len(ra) == len(re)
-        for va, ve in zip(ra, re):
-            if isinstance(va, float) and isinstance(ve, float):
-                assert math.isclose(va, ve, rel_tol=rel, abs_tol=2e-6), f"{ra} != {re}"
-            else:
-                assert va == ve, f"{ra} != {re}"

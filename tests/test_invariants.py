@@ -15,7 +15,7 @@ from pitwatch.plans import metrics as metric_jobs
 from pitwatch.plans.inputs import Inputs
 from pitwatch.sources.sql_dump import parse_production_inserts
 
-from conftest import assert_same_rows, data_dir
+from row_checks import assert_same_rows, data_dir
 
 
 def test_utilization_is_a_percentage(spark):

@@ -12,7 +12,7 @@ from pitwatch.plans.inputs import Inputs
 from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import DAILY_METRICS, METRICS_TABLE
 
-from conftest import assert_same_rows, data_dir
+from row_checks import assert_same_rows, data_dir
 
 SCHEMA = "k bigint, v string"
 
