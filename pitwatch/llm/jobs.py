@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwatch.llm import bpe, exact_dedup, language_id, mixing, near_dedup, packing, quality_rules, repeats, secrets, url_filter
+from pitwatch.llm import bpe, collocations, exact_dedup, language_id, mixing, near_dedup, packing, quality_rules, repeats, secrets, token_counts, url_filter
 from pitwatch.llm.text import without_blanks
 from pitwatch.sources.tables import read_table
 
@@ -81,3 +81,14 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.CERTAIN],
                         F.sha2(secrets.spans_text(F.col("certain")), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def token_totals(spark: SparkSession, base_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it passes a context of ``limit`` tokens."""
+    counted = token_counts.count_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.find_collocations(read_table(spark, base_dir, "documents"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pitwatch.llm import bpe, packing
+from pitwatch.llm import bpe, packing, token_counts
 
 
 def test_encode_and_decode(docs, no_docs, odd_texts):
@@ -42,3 +46,26 @@ def test_packed_rows_hold_every_id_once(docs, no_docs, odd_texts):
 
 def test_best_fit_takes_the_fullest_row():
     assert packing.best_fit_decreasing([6, 3, 5, 4, 2], 10) == [[0, 3], [2, 1, 4]]
+
+
+@pytest.mark.parametrize("frequent", [token_counts.FREQUENT_PARTS, 20])
+def test_token_counts(docs, no_docs, odd_texts, monkeypatch, frequent):
+    """Parts give the library's numbers, whether their own are sent around or joined."""
+    monkeypatch.setattr(token_counts, "FREQUENT_PARTS", frequent)
+    library = SentencePieceProcessor(model_file=token_counts.default_model())
+    got = token_counts.count_tokens(docs)
+    assert got.columns == [name for name in docs.columns if name != "text"] + ["n_bytes", "n_tokens"]
+    expected = [(i, len((t or "").encode()), len(library.encode(t or ""))) for i, t in odd_texts]
+    order = lambda row: tuple(-1 if v is None else v for v in row)
+    assert sorted(map(tuple, got.select("doc_id", "n_bytes", "n_tokens").collect()), key=order) == sorted(expected, key=order)
+    assert token_counts.count_tokens(no_docs).count() == 0
+
+
+def test_parts_are_encoded_alike_everywhere(monkeypatch):
+    monkeypatch.setattr(token_counts, "BLOCK", 20)
+    counter, draw = token_counts.part_counter(token_counts.default_model()), random.Random(3)
+    pieces = ["a", "th", "ing", " ", "  ", "     ", "\n", "\t", "\r\x00", "\u2581", "\u00a0", "é", "漢字", "<s>", "don't", ".", "12"]
+    for _ in range(3000):
+        text = "".join(draw.choice(pieces) for _ in range(draw.randint(0, 30)))
+        parts = [part for block in token_counts.text_parts(text) for part in block]
+        assert sum(counter.count(parts)) == len(counter.model.encode(text))
