@@ -6,13 +6,18 @@ Export files are landed one statement per row (``file_name``, ``exported_at``,
 tuples are split into tokens and each token is cast to its column type.  All
 of it runs as Spark expressions on the executors, so a dump of any size is
 parsed in parallel, one statement per row.
+
+Whole export files are cut into such rows first.  An insert of any length
+becomes rows of bounded size, cut between its tuples.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,10 +45,15 @@ _TOKEN = rf"(?s){_QUOTED}|[^,\s][^,]*"
 # What may be left of a VALUES clause without its tuples.
 _BETWEEN_TUPLES = r"^[\s,]*;?\s*$"
 
-# Quoted text, kept, or a comment, which counts as a blank.
-_QUOTED_OR_COMMENT = re.compile(r"('(?:[^'\\]|\\.)*')|--[^\n]*|/\*.*?\*/", re.S)
-# Text up to a semicolon outside quotes.
-_STATEMENT = re.compile(r"(?:[^;']|'(?:[^'\\]|\\.)*')+;?", re.S)
+#: Bytes of an insert in one row; a longer one goes on in further rows.
+PIECE_BYTES = 1 << 20
+#: Bytes of rows that are passed on at once.
+BATCH_BYTES = 4 << 20
+
+# What matters for cutting a file: quoted text, comments, the end of a statement and of a tuple that
+# another one follows.  A quote or a comment that never closes is matched by its first characters.
+_MARK = re.compile(rb"'[^'\\]*+(?:\\.[^'\\]*+)*+'|--[^\n]*+|/\*.*?\*/|;|\)(?=(?:\s++|/\*.*?\*/|--[^\n]*+\n)*+,)|(?P<unclosed>'|/\*)", re.S)
+_INSERT_HEAD = re.compile(rb"\s*insert\s+into\s+`?[\w$]+`?\s*(?:\([^)]*\))?\s*values", re.I)
 
 KIND_PRODUCTION = "production_insert"
 KIND_OTHER_INSERT = "other_insert"
@@ -51,25 +61,77 @@ KIND_COMMENT = "comment"
 KIND_OTHER = "other"
 
 
-def split_statements(text: str) -> list[str]:
-    """Statements of one export file, without comments."""
-    plain = _QUOTED_OR_COMMENT.sub(lambda found: found[1] or " ", text)
-    return [s for s in _STATEMENT.findall(plain) if s.strip(" \t\r\n;")]
-
+def split_statements(text: bytes | memoryview, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int, bytes]]:
+    """Number, piece and text of the statements of one export file, without comments.
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _statements(content: pd.Series) -> pd.Series:
-    return content.map(split_statements)
-
-
-def statements_of_files(files: DataFrame) -> DataFrame:
+    An insert longer than ``piece_bytes`` comes in pieces, each an insert of its own with the
+    next tuples, so that only a piece is held beside the file.  Raises ``ValueError`` on a quote
+    or comment that never closes, as it hides all that follows.
+    """
+    number, piece, held, size, start, head = 1, 0, [], 0, 0, None
+    for mark in _MARK.finditer(text):
+        first, end = text[mark.start()], mark.end()
+        if mark["unclosed"]:
+            raise ValueError(f"unclosed quote or comment at byte {mark.start()}")
+        if first in b"-/":  # a comment counts as a blank
+            held += [bytes(text[start:mark.start()]), b" "]
+            size += mark.start() - start + 1
+            start = end
+        elif first == 0x3B:  # a semicolon
+            statement = b"".join([*held, text[start:end]])
+            if piece or statement.strip(b" \t\r\n;"):
+                yield number, piece, statement
+                number += 1
+            piece, held, size, start, head = 0, [], 0, end, None
+        elif first == 0x29 and size + end - start > piece_bytes and head != b"":
+            whole = b"".join([*held, text[start:end]])
+            if head is None:
+                found = _INSERT_HEAD.match(whole)
+                head = found[0] if found else b""
+            if head:
+                yield number, piece, whole
+                piece, held, size, start = piece + 1, [head, b" "], 0, end
+    rest = b"".join([*held, text[start:]])
+    if piece or rest.strip(b" \t\r\n;"):
+        yield number, piece, rest
+
+
+def _statement_batches(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            name, exported_at, content = [column.slice(at, 1) for column in batch.columns]
+            if not content[0].is_valid:
+                continue
+            rows: list[tuple[int, int, bytes]] = []
+
+            def flush() -> pa.RecordBatch:
+                same = pa.array([0] * len(rows))
+                numbers, pieces, statements = zip(*rows)
+                return pa.RecordBatch.from_arrays(
+                    [name.take(same), exported_at.take(same), pa.array(numbers, pa.int64()), pa.array(pieces, pa.int64()),
+                     pa.array(statements, pa.binary()).cast(pa.string())], ["file_name", "exported_at", "stmt_no", "piece", "statement"])
+
+            try:
+                for row in split_statements(memoryview(content.cast(pa.binary())[0].as_buffer()), piece_bytes):
+                    rows.append(row)
+                    if sum(len(text) for _, _, text in rows[-1000:]) > BATCH_BYTES or len(rows) == 1000:
+                        yield flush()
+                        rows = []
+            except ValueError as error:
+                raise ValueError(f"{name[0]}: {error}") from None
+            if rows:
+                yield flush()
+
+
+def statements_of_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Statement rows of whole export files (``file_name``, ``exported_at``, ``content``).
 
-    A file landed twice counts once.
+    A file landed twice counts once, and one without content has no statements.  Long inserts
+    take several rows, told apart by ``piece``.  A quote or comment that never closes fails the job.
     """
-    return (files.dropDuplicates(["file_name"])
-            .select("file_name", "exported_at", F.posexplode(_statements("content")).alias("pos", "statement"))
-            .select("file_name", "exported_at", (F.col("pos") + 1).cast("bigint").alias("stmt_no"), "statement"))
+    once = files.select("file_name", "exported_at", "content").dropDuplicates(["file_name"])
+    schema = (T.StructType(once.schema.fields[:2]).add("stmt_no", "long").add("piece", "long").add("statement", "string"))
+    return once.mapInArrow(partial(_statement_batches, piece_bytes=piece_bytes), schema)
 
 
 def read_sql_dump_files(spark: SparkSession, path: str) -> DataFrame:
@@ -131,13 +193,15 @@ def parse_production_inserts(statements: DataFrame, table: str = PRODUCTION_TABL
 
     Values bind to the insert's own column list by name (``log_id`` and other
     extra columns are dropped).  A statement landed twice under the same
-    (file_name, stmt_no) yields its rows once.  The job fails through
+    (file_name, stmt_no) yields its rows once, and so does each ``piece`` of a
+    long one, where there is such a column.  The job fails through
     ``raise_error`` on a tuple whose values cannot be read as the production
     columns without loss, on text between tuples and on an insert without any.
     """
+    pieces = ["piece"] if "piece" in statements.columns else []
     prod = (statements
             .where(F.when(statement_kind(table) == KIND_PRODUCTION, _readable_values()).otherwise(F.lit(False)))
-            .select("file_name", "exported_at", "stmt_no",
+            .select("file_name", "exported_at", "stmt_no", *pieces,
                     _column_list(default_columns).alias("cols"),
                     F.posexplode(value_tuples()).alias("tuple_no", "tuple_text")))
     tokens = F.regexp_extract_all("tuple_text", F.lit(_TOKEN), 0)
@@ -156,7 +220,7 @@ def parse_production_inserts(statements: DataFrame, table: str = PRODUCTION_TABL
     tons = raw_tons.try_cast("decimal(10,2)")
     grade = raw_grade.try_cast("decimal(3,1)")
     typed = bound.select(
-        "file_name", "exported_at", "stmt_no", "tuple_no", "tuple_text",
+        "file_name", "exported_at", "stmt_no", *pieces, "tuple_no", "tuple_text",
         F.col("row").isNull().alias("_shape_bad"),
         date.alias("date"), mine.alias("mine_id"), raw_shift.alias("shift"),
         tons.alias("tons_extracted"), grade.alias("quality_grade"),
@@ -170,9 +234,9 @@ def parse_production_inserts(statements: DataFrame, table: str = PRODUCTION_TABL
     # A statement landed twice is an exact copy, so its tuples repeat whole.
     return (checked
             .select("file_name", F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
-                    "stmt_no", "tuple_no", "date", "mine_id", "shift", "tons_extracted", "quality_grade")
-            .dropDuplicates(["file_name", "stmt_no", "tuple_no"])
-            .drop("tuple_no"))
+                    "stmt_no", *pieces, "tuple_no", "date", "mine_id", "shift", "tons_extracted", "quality_grade")
+            .dropDuplicates(["file_name", "stmt_no", *pieces, "tuple_no"])
+            .drop("tuple_no", *pieces))
 
 
 def _lossy(raw: Column, typed: Column) -> Column:

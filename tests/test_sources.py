@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 from decimal import Decimal
 
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwatch.operators.production import current_production, dump_statement_audit
 from pitwatch.sources.sensor_csv import lines_of_files, parse_sensor_rows, quarantine_lines, read_sensor_csv_files
-from pitwatch.sources.sql_dump import classify_statements, parse_production_inserts, statements_of_files
+from pitwatch.sources.sql_dump import classify_statements, parse_production_inserts, split_statements, statements_of_files
 from pitwatch.sources.weather import flatten_payloads, with_payload_status
 
 T0 = dt.datetime(2025, 5, 1, 1, 0, 0)
@@ -230,3 +231,37 @@ def test_whole_sensor_file(spark):
         (2, T0, "t1", "HT-1", "active", "1.5"), (5, T0, "t2", " HT-2 ", "id,le", None), (6, T0, None, None, None, "NA")]
     with pytest.raises(PySparkException):
         lines_of_files(files.withColumn("content", F.lit("timestamp,status\nt1,active\n"))).collect()
+
+
+FILE_SCHEMA = "file_name string, exported_at timestamp_ntz, content string"
+INSERT = "INSERT INTO production_logs VALUES "
+
+
+@pytest.mark.parametrize("rest", ["'", " 'open", "/* open", "; UNLOCK 'TABLES; " + INSERT + "('2025-05-02', 1, 'Day', 1.0, 3.0);"])
+def test_text_that_never_closes_fails_the_job(spark, rest):
+    """Made-up file whose end is damaged behind a whole tuple."""
+    files = spark.createDataFrame([("a.sql", T0, f"{INSERT}('2025-05-01', 1, 'Day', 1.0, 3.0){rest}")], FILE_SCHEMA)
+    with pytest.raises(PySparkException, match="unclosed"):
+        parse_production_inserts(statements_of_files(files)).collect()
+
+
+def test_long_inserts_come_in_pieces(spark):
+    rows = [f"('2025-05-{1 + n % 28:02}', {n}, 'Da;y), (', {n}.25, NULL)" for n in range(500)]
+    text = "-- it's made up\n" + INSERT + " /* , */ ,\r\n".join(rows) + f"; LOCK TABLES x; {INSERT}{rows[0]}"
+    files = spark.createDataFrame([("a.sql", T0, text), ("a.sql", T0, text), ("b.sql", T0, None)], FILE_SCHEMA)
+    whole = statements_of_files(files)
+    pieces = statements_of_files(files, piece_bytes=1000)
+    assert whole.count() == 3 and pieces.count() > 20
+    assert max(len(r.statement) for r in pieces.collect()) < 1200
+    assert [r.stmt_no for r in pieces.select("stmt_no").distinct().orderBy("stmt_no").collect()] == [1, 2, 3]
+    got = parse_production_inserts(pieces).collect()
+    assert len(got) == 501 and sorted(got) == sorted(parse_production_inserts(whole).collect())
+
+
+def test_a_long_statement_needs_little_memory():
+    text = (INSERT + ",\n".join(["('2025-05-01', 1, 'Day', 100.50, 4.5)"] * 500_000) + ";").encode()
+    tracemalloc.start()
+    tuples = sum(statement.count(b"Day") for _, _, statement in split_statements(memoryview(text)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tuples == 500_000 and peak < len(text) / 4
