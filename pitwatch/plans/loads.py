@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwatch.functions.columns import parse_reading_ts
+from pitwatch.functions.columns import month_of, parse_reading_ts
 from pitwatch.operators import loads as L
 from pitwatch.operators import metrics as M
 from pitwatch.operators import sensors as S
@@ -80,18 +80,30 @@ def append_metrics(metrics: DataFrame, table_dir: str, load_id: int, loaded_at:
     return tables.read_table(metrics.sparkSession, table_dir, METRICS_TABLE)
 
 
+def _months(days: DataFrame) -> list[str]:
+    """The calendar months that a table has dates in."""
+    return sorted(row.month for row in days.select(month_of("date").alias("month")).distinct().collect())
+
+
 def replace_metrics(metrics: DataFrame, table_dir: str, load_id: int, loaded_at: str) -> DataFrame:
     """Upsert one run's mine-day metrics so each mine-day holds one current row.
 
-    The merged table is written as a new version and switched to in one
-    commit; running the merge again with the same run gives the same table.
+    Only months that the run has days in are merged and written anew, in one commit; the files
+    of the others stay.  A table that isn't kept by month, as after plain appends, is rewritten
+    once.  Running the merge again with the same run gives the same table.
     """
     spark = metrics.sparkSession
     read_version = tables.version(spark, table_dir)
-    stored = L.current_metrics(tables.read_table(spark, table_dir, METRICS_TABLE))
     updates = tables.conform(L.stamped(_declared(metrics), load_id, loaded_at), METRICS_TABLE)
-    merged = L.keyed_replace(stored, updates)
-    tables.replace(merged, table_dir, sort_by=["date", "mine_id"], read_version=read_version)
+    stored, by_month = tables.read_table(spark, table_dir, METRICS_TABLE), tables.is_partitioned(spark, table_dir, "month")
+    months = _months(updates) if by_month else []
+    if by_month:
+        stored = stored.where(month_of("date").isin(months))
+    merged = L.keyed_replace(L.current_metrics(stored), updates).withColumn("month", month_of("date"))
+    if by_month:
+        tables.replace_partitions(merged, table_dir, "month", months, sort_by=["date", "mine_id"], read_version=read_version)
+    else:
+        tables.replace(merged, table_dir, sort_by=["date", "mine_id"], partition_by=["month"], read_version=read_version)
     return tables.read_table(spark, table_dir, METRICS_TABLE)
 
 
@@ -258,33 +270,46 @@ def affected_keys(full: Inputs, dates: DataFrame) -> DataFrame:
     return ordered.join(follow, ["mine_id", "_n"], "left_semi").select("date", "mine_id")
 
 
-def refresh_metrics(full: Inputs, stored: DataFrame, cutoff: str) -> DataFrame:
-    """Stored mine-day metrics with the affected mine-days recomputed from all inputs.
+def refreshed_days(full: Inputs, keys: DataFrame) -> DataFrame:
+    """Metrics of the mine-days ``keys``, computed from all inputs.
 
     Sensor lines are narrowed to the affected dates before they are
     de-duplicated and aggregated, so the sensor work scales with what
     arrived late, not with the whole history.  The affected dates are at
-    most one row per calendar day, so they are broadcast.  Unaffected stored
-    rows are carried over untouched.
+    most one row per calendar day, so they are broadcast.
     """
-    keys = affected_keys(full, affected_dates(full, cutoff))
     dates = F.broadcast(keys.select("date").distinct())
     landed = (full.sensors_landed
               .withColumn("date", F.to_date(parse_reading_ts("timestamp")))
               .join(dates, "date", "left_semi").drop("date"))
     fleet = S.fleet_daily_utilization(S.machine_day_stats(S.machine_readings(parse_sensor_rows(landed))))
     fresh = M.daily_metrics(full.dpq, fleet, full.weather).join(keys, ["date", "mine_id"], "left_semi")
-    return (stored.join(keys, ["date", "mine_id"], "left_anti")
-            .unionByName(fresh.select(*DAILY_METRICS.fieldNames())))
+    return fresh.select(*DAILY_METRICS.fieldNames())
+
+
+def refresh_metrics(full: Inputs, table_dir: str, cutoff: str) -> None:
+    """Bring a stored table of mine-day metrics, kept by month, up to date with what landed after ``cutoff``.
+
+    Only months with an affected mine-day are written anew.
+    """
+    spark, read_version = full.spark, tables.version(full.spark, table_dir)
+    keys = affected_keys(full, affected_dates(full, cutoff)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = _months(keys)
+        stored = tables.read_table(spark, table_dir, DAILY_METRICS).where(month_of("date").isin(months))
+        merged = stored.join(keys, ["date", "mine_id"], "left_anti").unionByName(refreshed_days(full, keys))
+        if months:
+            tables.replace_partitions(merged.withColumn("month", month_of("date")), table_dir, "month", months,
+                                      sort_by=["date", "mine_id"], read_version=read_version)
+    finally:
+        keys.unpersist()
 
 
 def incremental_refresh(spark: SparkSession, base_dir: str, cutoff: str, table_dir: str) -> DataFrame:
     """Build the metrics from inputs landed by ``cutoff``, then fold in the rest."""
     first = tables.conform(Inputs(spark, base_dir, cutoff=cutoff).daily_metrics, DAILY_METRICS)
-    tables.replace(first, table_dir, sort_by=["date", "mine_id"])
-    stored = tables.read_table(spark, table_dir, DAILY_METRICS)
-    refreshed = refresh_metrics(Inputs(spark, base_dir), stored, cutoff)
-    tables.replace(refreshed, table_dir, sort_by=["date", "mine_id"])
+    tables.replace(first.withColumn("month", month_of("date")), table_dir, sort_by=["date", "mine_id"], partition_by=["month"])
+    refresh_metrics(Inputs(spark, base_dir), table_dir, cutoff)
     return tables.read_table(spark, table_dir, DAILY_METRICS)
 
 

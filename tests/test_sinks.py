@@ -173,3 +173,52 @@ def test_job_stopped_anywhere_leaves_one_copy(spark, tmp_path, monkeypatch, step
     assert_same_rows(loads.run_metrics_job(inputs, folders, "run-1").collect(), inputs.daily_metrics.collect())
     for table in (folders.detail, folders.quarantine, folders.audit, folders.metrics):
         assert len(tables.live_paths(spark, table)) == 1
+
+
+def test_paused_writer_loses_no_rows(spark, tmp_path, monkeypatch):
+    """Another writer replaces the table while an append stands between writing its marker and publishing it."""
+    t, real = str(tmp_path / "t"), tables._publish
+    first, more = [spark.createDataFrame([(k, "a")], SCHEMA) for k in (1, 2)]
+    tables.append(first, t, "run-1")
+
+    def paused(*args):
+        monkeypatch.setattr(tables, "_publish", real)
+        tables.replace(tables.read_table(spark, t, first.schema), t)
+        return real(*args)
+
+    monkeypatch.setattr(tables, "_publish", paused)
+    tables.append(more, t, "run-2")
+    assert sorted(r.k for r in tables.read_table(spark, t, first.schema).collect()) == [1, 2]
+    assert sorted(name for name in os.listdir(f"{t}/_commits") if not name.startswith(".")) == [f"{n:012d}" for n in (1, 2, 3)]
+
+
+def test_replaced_partitions_leave_the_others_in_place(spark, tmp_path):
+    t, frame = str(tmp_path / "t"), lambda rows: spark.createDataFrame(rows, SCHEMA + ", month string")
+    schema = frame([]).drop("month").schema
+    rows = lambda: sorted(map(tuple, tables.read_table(spark, t, schema).collect()))
+    tables.replace(frame([(1, "a", "2025-01"), (2, "b", "2025-02"), (3, "c", "2025-03")]), t, partition_by=["month"])
+    before = set(tables._partition_paths(spark, tables.live_paths(spark, t)[0]))
+    tables.replace_partitions(frame([(4, "d", "2025-02")]), t, "month", ["2025-02", "2025-03"])
+    assert rows() == [(1, "a"), (4, "d")]
+    assert {p for p in before if p.endswith("=2025-01")} == before & set(tables.live_paths(spark, t))
+    tables.append(frame([(5, "e", "2025-02")]), t, "run-1", partition_by=["month"])
+    assert rows() == [(1, "a"), (4, "d"), (5, "e")]
+    read_version = tables.version(spark, t)
+    tables.append(frame([(6, "f", None)]).drop("month"), t, "run-2")
+    assert rows() == [(1, "a"), (4, "d"), (5, "e"), (6, "f")]
+    with pytest.raises(ValueError):
+        tables.replace_partitions(frame([]), t, "month", ["2025-01"])
+    tables.replace(frame([(7, "g", "2025-01")]), t, partition_by=["month"])
+    with pytest.raises(tables.ConcurrentChange):
+        tables.replace_partitions(frame([]), t, "month", ["2025-01"], read_version=read_version)
+    assert rows() == [(7, "g")]
+
+
+def test_keyed_replace_leaves_other_months_in_place(spark, tmp_path):
+    metrics, t = Inputs(spark, data_dir("odd")).daily_metrics, str(tmp_path / "metrics")
+    loads.replace_metrics(metrics, t, 5, "2026-03-01 00:00:00")
+    before = {p for path in tables.live_paths(spark, t) for p in tables._partition_paths(spark, path)}
+    month = metrics.where("date >= '2025-06-10' and date < '2025-06-20'")
+    rows = loads.replace_metrics(month, t, 6, "2026-03-02 00:00:00")
+    assert {p.rsplit("=")[-1] for p in before - set(tables.live_paths(spark, t))} == {"2025-06"}
+    assert rows.where("load_id = 6").count() == month.count() and rows.count() == metrics.count()
