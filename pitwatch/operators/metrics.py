@@ -8,8 +8,9 @@ Two result shapes are built:
 * :func:`daily_metrics_detail` -- the detail shape kept for comparison with
   loads made in that shape: every mine-day fanned out by date-only joins to each machine-day and each
   machine x mine fuel pair of that date, with a three-row trailing mean over
-  the whole sorted result.  It is computed without a global window (see the
-  function's docstring).
+  the whole sorted result.  Its rows grow with the square of a date's mines and
+  machines, so tables keep their parts (:func:`detail_days` and the machine-days),
+  from which :func:`fan_out` makes the rows.
 
 Per-date tables (fleet totals, weather) hold at most one row per calendar day;
 joins against them are left to AQE, which broadcasts them once their runtime
@@ -26,6 +27,8 @@ from pitwatch.functions.columns import safe_ratio
 
 # First day the detail shape takes rainfall from; earlier days count as dry.
 DETAIL_WEATHER_START = "2025-05-12"
+# A task that fans out a date gets about this many rows of either side at once.
+FANOUT_SIDE = 400
 
 
 def _known_rain(weather_start: str | None) -> Column:
@@ -118,41 +121,27 @@ def daily_metrics(dpq: DataFrame, fleet: DataFrame, weather: DataFrame,
                     "rainfall_mm", "weather_impact"))
 
 
-def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFrame,
-                         weather: DataFrame, weather_start: str = DETAIL_WEATHER_START,
-                         fanout_partitions: int | None = None) -> DataFrame:
-    """Mine-days fanned out by date-only joins, with a row-based weather impact.
-
-    Rows are ordered by (date, mine_id, equipment_id, fuel_efficiency), nulls
-    last, and the impact compares production with its mean over the row and
-    the two rows before it in that order.  All rows of one (date, mine_id)
-    block share the block's production T, so only a block's first two rows can
-    see other values; every later row's mean is T itself.  The two values
-    before each block are found with a window inside its date plus a window
-    over a per-date summary (at most one row per calendar day), so no task
-    ever holds the whole result.  The fan-out itself is the two date joins;
-    before the second one the (mine-day x machine) rows are spread over
-    ``fanout_partitions`` (default: the session's shuffle partitions), so
-    the rows it generates are produced by many tasks.
+def detail_days(dpq: DataFrame, machines: DataFrame, weather: DataFrame,
+                weather_start: str = DETAIL_WEATHER_START) -> DataFrame:
+    """Mine-days with what the detail rows made from them share.
+
+    In the detail shape, rows are ordered by (date, mine_id, equipment_id,
+    fuel_efficiency), nulls last, and the impact compares production with its
+    mean over the row and the two rows before it in that order.  All rows of one
+    (date, mine_id) block share the block's production T, so only a block's
+    first two rows can see other values (``first_impact`` and
+    ``second_impact``); every later row's mean is T itself.  The two values
+    before each block are found with a window inside its date, over its mines,
+    plus a window over a per-date summary (at most one row per calendar day).
     """
-    u = (utilization.select("date", "equipment_id", "equipment_utilization")
-         .withColumn("u_rank", F.row_number().over(
-             Window.partitionBy("date").orderBy("equipment_id"))))
-    p = (pairs.select("date", "fuel_efficiency")
-         .withColumn("p_rank", F.row_number().over(
-             Window.partitionBy("date").orderBy(F.col("fuel_efficiency").asc_nulls_last()))))
-    n_u = u.groupBy("date").agg(F.count(F.lit(1)).alias("n_u"))
-    n_p = p.groupBy("date").agg(F.count(F.lit(1)).alias("n_p"))
-
-    rain = F.when(F.col("date") >= F.lit(weather_start).cast("date"), F.col("precipitation_sum"))
-    blocks = (dpq.join(n_u, "date", "left").join(n_p, "date", "left")
+    n_machines = F.coalesce("n_machines", F.lit(0))
+    w_mines = Window.partitionBy("date")
+    pairs = n_machines * F.count(F.lit(1)).over(w_mines)
+    blocks = (dpq.join(machines.groupBy("date").agg(F.count(F.lit(1)).alias("n_machines")), "date", "left")
               .join(weather.select("date", "precipitation_sum"), "date", "left")
-              .withColumn("rainfall_mm", F.coalesce(rain, F.lit(0.0)))
-              .withColumn("n_u", F.coalesce("n_u", F.lit(0)))
-              .withColumn("n_p", F.coalesce("n_p", F.lit(0)))
-              .withColumn("block_rows", F.when(F.col("n_u") > 0, F.col("n_u") * F.col("n_p"))
-                          .otherwise(F.lit(1)))
-              .drop("precipitation_sum"))
+              .withColumn("rainfall_mm", _known_rain(weather_start))
+              .withColumn("block_rows", F.greatest(n_machines * pairs, F.lit(1)))
+              .drop("precipitation_sum", "n_machines"))
 
     # Values of the last two rows before each block inside its own date.
     t = F.col("total_production_daily")
@@ -187,22 +176,49 @@ def daily_metrics_detail(dpq: DataFrame, utilization: DataFrame, pairs: DataFram
     n0 = 1 + pred1.isNotNull().cast("int") + pred2.isNotNull().cast("int")
     mean0 = (t + F.coalesce(pred1, F.lit(0.0)) + F.coalesce(pred2, F.lit(0.0))) / n0
     mean1 = (t * 2 + F.coalesce(pred1, F.lit(0.0))) / (2 + pred1.isNotNull().cast("int"))
-    heads = heads.select("date", "mine_id", "total_production_daily", "average_quality_grade",
-                         "rainfall_mm", "n_u", "n_p", (t - mean0).alias("_d0"), (t - mean1).alias("_d1"))
-
-    parts = fanout_partitions or int(dpq.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fanned = (heads.join(u, "date", "left")
-              .repartition(parts, "date", "mine_id", "equipment_id")
-              .join(p, "date", "left"))
-    row0 = (F.col("u_rank") == 1) & (F.col("p_rank") == 1)
-    row1 = (((F.col("n_p") >= 2) & (F.col("u_rank") == 1) & (F.col("p_rank") == 2))
-            | ((F.col("n_p") == 1) & (F.col("u_rank") == 2) & (F.col("p_rank") == 1)))
-    no_sensor = F.col("n_u") == 0
-    rainy = F.col("rainfall_mm") > 0
-    impact = (F.when(~rainy, F.lit(0.0))
-              .when(no_sensor | row0, F.col("_d0"))
-              .when(row1, F.col("_d1"))
-              .otherwise(F.lit(0.0)))
-    return fanned.select("date", "mine_id", "total_production_daily", "average_quality_grade",
-                         "equipment_id", "equipment_utilization", "fuel_efficiency", "rainfall_mm",
-                         impact.alias("weather_impact"))
+    rainy = lambda value: F.when(F.col("rainfall_mm") > 0, value).otherwise(F.lit(0.0))
+    return heads.select("date", "mine_id", "total_production_daily", "average_quality_grade", "rainfall_mm",
+                        rainy(t - mean0).alias("first_impact"), rainy(t - mean1).alias("second_impact"))
+
+
+def fan_out(days: DataFrame, machines: DataFrame, keys: tuple[str, ...] = ("date",),
+            partitions: int | None = None) -> DataFrame:
+    """Detail rows from their parts: every mine-day with every machine-day and every fuel pair of its date.
+
+    ``days`` comes from :func:`detail_days`, ``machines`` has date, equipment_id,
+    equipment_utilization and fuel_total; a mine-day without machines gives one row.  Both sides
+    of the join are dealt over a grid whose size grows with the date's mines and machines, so a
+    date with many of them is spread over tasks, whether or not Spark can broadcast a side.
+    ``keys`` tell apart what is fanned out on its own, such as the dates of several runs.
+    """
+    dates = (machines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_machines"), F.min("equipment_id").alias("_first"))
+             .join(days.groupBy(*keys).agg(F.count(F.lit(1)).alias("_mines")), list(keys))
+             .select(*keys, "_first", F.ceil(F.col("_machines") * F.col("_mines") / F.lit(FANOUT_SIDE)).cast("int").alias("_side")))
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("_side") - 1))
+    of_machine = F.pmod(F.xxhash64("equipment_id"), F.col("_side")).cast("int")
+    spread = days.join(dates.select(*keys, "_side"), list(keys)).withColumn("_cell", everywhere)
+    placed = machines.join(dates, list(keys)).withColumn("_cell", of_machine)
+    cell = [*keys, "_cell"]
+
+    pairs = (
+        placed.select(*cell, "_side", F.col("equipment_id").alias("_machine"), "fuel_total")
+        .join(spread.select(*cell, F.col("mine_id").alias("_mine"), "total_production_daily"), cell)
+        .select(*cell, "_side", "_machine", "_mine", safe_ratio("fuel_total", "total_production_daily").alias("fuel_efficiency")))
+    # Spark keeps the two least pairs of each task before it compares them across tasks.
+    in_order = Window.partitionBy(*keys).orderBy(F.col("fuel_efficiency").asc_nulls_last(), "_machine", "_mine")
+    least = pairs.withColumn("_rank", F.row_number().over(in_order)).where(F.col("_rank") <= 2)
+    ranked = pairs.join(least.select(*cell, "_machine", "_mine", "_rank"), [*cell, "_machine", "_mine"], "left")
+    columns = ranked.select(*keys, F.col("_cell").alias("_column"), "_rank", "fuel_efficiency", everywhere.alias("_row"))
+
+    rows = (spread.join(placed.select(*cell, "equipment_id", "equipment_utilization", (F.col("equipment_id") == F.col("_first")).alias("_leads")), cell)
+            .withColumnRenamed("_cell", "_row").withColumn("_column", everywhere))
+    grid = [*keys, "_row", "_column"]
+    parts = partitions or int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    impact = (F.when(F.col("_leads") & (F.col("_rank") == 1), F.col("first_impact"))
+              .when(F.col("_leads") & (F.col("_rank") == 2), F.col("second_impact")).otherwise(F.lit(0.0)))
+    shape = ["mine_id", "total_production_daily", "average_quality_grade", "equipment_id", "equipment_utilization", "fuel_efficiency", "rainfall_mm"]
+    fanned = rows.repartition(parts, *grid).join(columns, grid).select(*keys, *shape, impact.alias("weather_impact"))
+    alone = days.join(dates, list(keys), "left_anti").select(
+        *keys, *shape[:3], F.lit(None).cast("string").alias("equipment_id"), F.lit(None).cast("double").alias("equipment_utilization"),
+        F.lit(None).cast("double").alias("fuel_efficiency"), "rainfall_mm", F.col("first_impact").alias("weather_impact"))
+    return fanned.unionByName(alone)

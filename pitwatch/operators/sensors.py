@@ -42,13 +42,13 @@ def machine_day_stats(readings: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("fuel_consumption"), F.lit(0)).cast(FUEL_TOTAL).alias("fuel_total")))
 
 
-def _utilization(active: str = "active_readings", total: str = "readings") -> F.Column:
+def utilization(active: str = "active_readings", total: str = "readings") -> F.Column:
     return F.col(active).cast("double") / F.col(total).cast("double") * 100.0
 
 
 def equipment_utilization(stats: DataFrame) -> DataFrame:
     return stats.select("date", "equipment_id", "readings", "active_readings",
-                        _utilization().alias("equipment_utilization"))
+                        utilization().alias("equipment_utilization"))
 
 
 def equipment_fuel(stats: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def fleet_daily_utilization(stats: DataFrame) -> DataFrame:
                  F.sum("active_readings").alias("active_readings"),
                  F.sum("fuel_total").cast(FUEL_TOTAL).alias("fuel_total"))
             .select("date", "machines", "readings", "active_readings",
-                    _utilization().alias("equipment_utilization"), "fuel_total"))
+                    utilization().alias("equipment_utilization"), "fuel_total"))
 
 
 def equipment_downtime(stats: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def utilization_hourly_profile(readings: DataFrame) -> DataFrame:
     return (readings.groupBy(F.hour("reading_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("readings"), _status_is("active").alias("active_readings"))
             .select("hour", "readings", "active_readings",
-                    _utilization().alias("equipment_utilization")))
+                    utilization().alias("equipment_utilization")))
 
 
 def _delay_micros() -> F.Column:

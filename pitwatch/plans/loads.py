@@ -19,10 +19,10 @@ from pitwatch.operators import loads as L
 from pitwatch.operators import metrics as M
 from pitwatch.operators import sensors as S
 from pitwatch.plans.inputs import FileInputs, Inputs
-from pitwatch.plans.metrics import detail_of
+from pitwatch.plans.metrics import detail_parts
 from pitwatch.session import new_run_dir, shared_root
 from pitwatch.sinks import tables
-from pitwatch.sinks.schemas import DAILY_METRICS, METRICS_DETAIL, METRICS_TABLE
+from pitwatch.sinks.schemas import DAILY_METRICS, DETAIL_DAYS, DETAIL_MACHINES, METRICS_TABLE
 from pitwatch.sources.sensor_csv import parse_sensor_lines, parse_sensor_rows, quarantine_lines
 from pitwatch.sources.sql_dump import parse_production_inserts
 from pitwatch.sources.weather import flatten_payloads
@@ -118,8 +118,12 @@ class RunFolders:
         return f"{self.root}/daily_metrics"
 
     @property
-    def detail(self) -> str:
-        return f"{self.root}/daily_metrics_detail"
+    def detail_days(self) -> str:
+        return f"{self.root}/detail_days"
+
+    @property
+    def detail_machines(self) -> str:
+        return f"{self.root}/detail_machines"
 
     @property
     def quarantine(self) -> str:
@@ -165,7 +169,7 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
                     write_detail: bool = True) -> DataFrame:
     """One run of the metrics job; safe to stop at any point and start again.
 
-    All outputs (quarantined lines, the detail rows, the stage counts and the
+    All outputs (quarantined lines, the parts of the detail rows, the stage counts and the
     mine-day metrics) are first written in full to fresh folders; only then
     are they committed, one marker per table, the metrics table last.  An
     error in any output therefore leaves every table as it was, and a run
@@ -191,8 +195,10 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
             staged = [tables.stage_append(quarantine_lines(inputs.sensors_landed), folders.quarantine,
                                           run_id, sort_by=["source_file", "line_no"])]
             if write_detail:
-                staged.append(tables.stage_append(tables.conform(detail_of(inputs), METRICS_DETAIL),
-                                                  folders.detail, run_id))
+                for part, folder, schema in zip(detail_parts(inputs), (folders.detail_days, folders.detail_machines),
+                                                (DETAIL_DAYS, DETAIL_MACHINES)):
+                    rows = tables.conform(part.withColumn("run_id", F.lit(run_id)), schema)
+                    staged.append(tables.stage_append(rows, folder, run_id, sort_by=["date"]))
             audit = run_audit(inputs, line_stats).select("stage", "rows")
             staged.append(tables.stage_append(audit, folders.audit, run_id))
             staged.append(tables.stage_append(metrics, folders.metrics, run_id, sort_by=["date", "mine_id"]))
@@ -203,6 +209,16 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
     return run_rows(spark, folders.metrics, run_id)
 
 
+def read_detail(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The detail rows of all runs, made from their stored parts.
+
+    The parts grow with mines and machines, the rows with the square of their product.
+    """
+    days = tables.read_table(spark, folders.detail_days, DETAIL_DAYS)
+    machines = tables.read_table(spark, folders.detail_machines, DETAIL_MACHINES)
+    return M.fan_out(days, machines, keys=("run_id", "date")).drop("run_id")
+
+
 def run_rows(spark: SparkSession, table_dir: str, run_id: str) -> DataFrame:
     """Rows a committed run appended to a table (empty if it never committed)."""
     paths = tables.run_paths(spark, table_dir, run_id)
@@ -229,13 +245,6 @@ def landed_files_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_metrics_job(FileInputs(spark, base_dir), folders, run_id=f"run-{uuid.uuid4().hex}", write_detail=False)
 
 
-def etl_restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The job started, then started again with the same run id: one copy of its rows."""
-    folders = RunFolders(new_run_dir(spark, "metrics_job"))
-    run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1")
-    return run_metrics_job(Inputs(spark, base_dir), folders, run_id="run-1")
-
-
 def affected_dates(full: Inputs, cutoff: str) -> DataFrame:
     """Dates touched by inputs that arrived after ``cutoff``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pitwatch.operators import metrics as metric_ops
 from pitwatch.operators import sensors as S
 from pitwatch.plans import metrics as metric_jobs
 from pitwatch.plans.inputs import Inputs
@@ -129,3 +131,33 @@ def test_mine_day_metrics_parse_the_exports_once(spark):
     i = Inputs(spark, data_dir("sf0.001"))
     plan = i.daily_metrics._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("statement#") and plan.count("Relation [file_name") == 1
+
+
+def test_sensor_lines_are_not_sorted(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    for df in (i.sensor_lines, i.machine_stats):
+        plan = _plan(df)
+        assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_large_date_is_fanned_out_by_many_tasks(spark, monkeypatch):
+    """With many machines a date's rows come from all tasks, though no side is broadcast."""
+    monkeypatch.setattr(metric_ops, "FANOUT_SIDE", 10)
+    day, joins = dt.date(2025, 6, 1), {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    mines = spark.createDataFrame([(day, m, 10.0 * m, 4.0, 1.0, 5.0 + m, 7.0 + m) for m in range(3)], "date date, mine_id long, "
+                                  "total_production_daily double, average_quality_grade double, rainfall_mm double, first_impact double, second_impact double")
+    machines = [(day, f"M{k:02}", 50.0, k) for k in range(40)]
+    for name, value in joins.items():
+        spark.conf.set(name, value)
+    try:
+        rows = metric_ops.fan_out(mines, spark.createDataFrame(machines, "date date, equipment_id string, equipment_utilization double, fuel_total long"))
+        got = rows.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name in joins:
+            spark.conf.unset(name)
+    assert len(got) == (3 * 40) ** 2 and max(Counter(r.task for r in got).values()) < len(got) / 3
+    ratios = sorted([k / (10.0 * m) if m else math.inf for k in range(40) for m in range(3)])
+    for m in range(3):
+        block = sorted((r.equipment_id, math.inf if r.fuel_efficiency is None else r.fuel_efficiency, -r.weather_impact) for r in got if r.mine_id == m)
+        assert [(e, ratio) for e, ratio, _ in block] == [(e, ratio) for _, e, _, _ in machines for ratio in ratios]
+        assert sorted(-impact for _, _, impact in block if impact) == [5.0 + m, 7.0 + m] and all(e == "M00" for e, _, i in block if i)

@@ -171,7 +171,7 @@ def test_job_stopped_anywhere_leaves_one_copy(spark, tmp_path, monkeypatch, step
     monkeypatch.setattr(tables, step, real)
     inputs = Inputs(spark, data_dir("odd"))
     assert_same_rows(loads.run_metrics_job(inputs, folders, "run-1").collect(), inputs.daily_metrics.collect())
-    for table in (folders.detail, folders.quarantine, folders.audit, folders.metrics):
+    for table in (folders.detail_days, folders.detail_machines, folders.quarantine, folders.audit, folders.metrics):
         assert len(tables.live_paths(spark, table)) == 1
 
 

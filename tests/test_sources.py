@@ -265,3 +265,15 @@ def test_a_long_statement_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert tuples == 500_000 and peak < len(text) / 4
+
+
+def test_large_sensor_file_is_read_in_parts(spark):
+    """Line numbers stay exact wherever a made-up file with quoted line breaks is cut."""
+    rows = [f't{n},"HT,""{n}""\n\n",active,{n}' + "\r\n" * (1 + n % 3) for n in range(300)]
+    files = spark.createDataFrame([("a.csv", T0, "timestamp,equipment_id,\"status\",fuel_consumption\n" + "".join(rows))],
+                                  "source_file string, landed_at timestamp_ntz, content string")
+    whole = lines_of_files(files).orderBy("line_no").collect()
+    parts = lines_of_files(files, part_bytes=500).withColumn("task", F.spark_partition_id()).orderBy("line_no").collect()
+    assert len(whole) == 300 and [tuple(r) for r in whole] == [tuple(r)[:-1] for r in parts]
+    starts = [2 + sum(row.count("\n") for row in rows[:n]) for n in range(300)]
+    assert [(r.line_no, r.equipment_id) for r in whole] == [(line, f'HT,"{n}"\n\n') for n, line in enumerate(starts)]
