@@ -217,7 +217,8 @@ def fan_out(days: DataFrame, machines: DataFrame, keys: tuple[str, ...] = ("date
     impact = (F.when(F.col("_leads") & (F.col("_rank") == 1), F.col("first_impact"))
               .when(F.col("_leads") & (F.col("_rank") == 2), F.col("second_impact")).otherwise(F.lit(0.0)))
     shape = ["mine_id", "total_production_daily", "average_quality_grade", "equipment_id", "equipment_utilization", "fuel_efficiency", "rainfall_mm"]
-    fanned = rows.repartition(parts, *grid).join(columns, grid).select(*keys, *shape, impact.alias("weather_impact"))
+    # Hashing the short columns of the grid is cheaper than sorting both sides.
+    fanned = rows.repartition(parts, *grid).join(columns.hint("shuffle_hash"), grid).select(*keys, *shape, impact.alias("weather_impact"))
     alone = days.join(dates, list(keys), "left_anti").select(
         *keys, *shape[:3], F.lit(None).cast("string").alias("equipment_id"), F.lit(None).cast("double").alias("equipment_utilization"),
         F.lit(None).cast("double").alias("fuel_efficiency"), "rainfall_mm", F.col("first_impact").alias("weather_impact"))
