@@ -14,6 +14,7 @@ apart:
 
 A passage in very many texts gives its anchor a span for each text that it meets.  Such an anchor
 is not indexed: the digests of its passages are counted instead, which spreads it over the tasks.
+Digests travel in blocks of many, as arrays.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ BLOCK = 1 << 20
 INDEX_BYTES = 16 << 20
 #: Anchors with more distinct spans are not indexed; their passages are counted.
 INDEX_SPANS = 1_000
+#: Passages whose digests a task gathers before it sends them on, about 50 MB.
+HELD_PASSAGES = 1_000_000
+#: A passage: its digest, the span that it stands in, how often that occurs, and its place there.
+PASSAGE = np.dtype([("high", "<u8"), ("low", "<u8"), ("anchor", "<i8"), ("span", "<i8"), ("times", "<i8"), ("first", "<i8")])
 #: Stands for a missing id in joins.
 NO_ID = -(1 << 63)
 
@@ -178,27 +183,73 @@ def _index_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         yield index(pa.Table.from_batches(held))
 
 
-def _passage_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """A digest of every passage of the spans, a few spans at once."""
-    for whole in batches:
-        for start in range(0, whole.num_rows, 1000):
-            batch = whole.slice(start, 1000)
-            widths = batch.column("width").to_numpy()
-            row = pa.array(np.repeat(np.arange(len(widths)), widths))
-            digests = [xxhash.xxh3_128_digest(span[k:k + length])
-                       for span, width in zip(batch.column("bytes").to_pylist(), widths.tolist()) for k in range(width)]
-            first = np.concatenate([np.arange(width) for width in widths])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.binary()), *[batch.column(n).take(row) for n in ("anchor", "span", "times")], pa.array(first, pa.int64())],
-                ["passage", "anchor", "span", "times", "first"])
+def _in_blocks(passages: np.ndarray, keys: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Passages as one row per block, dealt out by ``keys``."""
+    block = keys.astype(np.uint64) % np.uint64(blocks)
+    order = np.argsort(block, kind="stable")
+    numbers, starts = np.unique(block[order], return_index=True)
+    parts = [passages[rows].tobytes() for rows in np.split(order, starts[1:])] if len(passages) else []
+    return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), pa.array(parts, pa.binary())], ["block", "passages"])
 
 
-def _run_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All passages of each block, whose rows follow each other."""
+    block, held = None, []
+    for batch in batches:
+        for number, part in zip(batch.column("block").to_pylist(), batch.column("passages")):
+            if number != block and held:
+                yield np.frombuffer(b"".join(held), PASSAGE)
+                held = []
+            block = number
+            held.append(part.as_py())
+    if held:
+        yield np.frombuffer(b"".join(held), PASSAGE)
+
+
+def _passage_batches(batches: Iterator[pa.RecordBatch], length: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Every passage of the spans, in blocks by digest."""
+    held, size = [], 0
     for batch in batches:
-        starts = batch.column("starts")
-        marks = np.zeros((batch.num_rows, length), bool)
-        marks[np.repeat(np.arange(batch.num_rows), starts.value_lengths().to_numpy()), starts.flatten().to_numpy()] = True
-        yield _marked_runs(batch.column("anchor"), batch.column("span"), marks)
+        for row in batch.to_pylist():
+            span, found = row["bytes"], np.zeros(row["width"], PASSAGE)
+            digests = b"".join([xxhash.xxh3_128_digest(span[k:k + length]) for k in range(row["width"])])
+            found["high"], found["low"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+            found["anchor"], found["span"], found["times"], found["first"] = row["anchor"], row["span"], row["times"], np.arange(row["width"])
+            held.append(found)
+            size += len(found)
+            if size >= HELD_PASSAGES:
+                passages = np.concatenate(held)
+                yield _in_blocks(passages, passages["high"], blocks)
+                held, size = [], 0
+    if held:
+        passages = np.concatenate(held)
+        yield _in_blocks(passages, passages["high"], blocks)
+
+
+def _repeated_batches(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """The passages that occur twice or more, in blocks by span."""
+    for passages in _whole_blocks(batches):
+        passages = passages[np.lexsort((passages["low"], passages["high"]))]
+        digests = passages[["high", "low"]]
+        starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
+        often = np.add.reduceat(passages["times"], starts) > 1
+        found = passages[np.repeat(often, np.diff(np.append(starts, len(passages))))]
+        yield _in_blocks(found, found["span"].view(np.uint64) if len(found) else np.zeros(0), blocks)
+
+
+def _run_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of repeated passages in each span."""
+    for passages in _whole_blocks(batches):
+        passages = passages[np.lexsort((passages["span"], passages["anchor"]))]
+        spans = passages[["anchor", "span"]]
+        starts = np.flatnonzero(np.append(True, spans[1:] != spans[:-1]))
+        row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(passages))))
+        for at in range(0, len(starts), 10_000):
+            i, j = np.searchsorted(row, [at, at + 10_000])
+            marks = np.zeros((min(10_000, len(starts) - at), length), bool)
+            marks[row[i:j] - at, passages["first"][i:j]] = True
+            own = passages[starts[at:at + 10_000]]
+            yield _marked_runs(pa.array(own["anchor"]), pa.array(own["span"]), marks)
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -245,24 +296,25 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     keyed = text.repartition("doc_key", "text_key")
     cut = F.expr(f"substring(cast(text as binary), cast(start + 1 as int), cast(width + {length - 1} as int))")
 
-    def with_bytes(chosen: DataFrame) -> DataFrame:
-        return chosen.join(keyed, ["doc_key", "text_key"]).select("anchor", "span", "times", "width", "lead", cut.alias("bytes"))
+    def with_bytes(chosen: DataFrame, *keys: str) -> DataFrame:
+        """Text of the spans, dealt out by ``keys``.  Rows that agree in id and text give each span once."""
+        found = chosen.join(keyed, ["doc_key", "text_key"]).select("anchor", "span", "times", "width", "lead", cut.alias("bytes"))
+        return found.repartition(*keys).dropDuplicates(["anchor", "span"])
 
     runs = "anchor long, span long, first long, last long"
-    indexed = (with_bytes(wanted.filter("not crowded")).repartition("anchor").sortWithinPartitions("anchor")
+    indexed = (with_bytes(wanted.filter("not crowded"), "anchor").sortWithinPartitions("anchor")
                .mapInArrow(partial(_index_batches, length=length), runs))
-    # Both uses of the passages read one shuffle of their spans.
-    passages = (with_bytes(wanted.filter("crowded")).repartition("anchor", "span")
-                .mapInArrow(partial(_passage_batches, length=length), "passage binary, anchor long, span long, times long, first long"))
-    repeated = passages.groupBy("passage").agg(F.sum("times").alias("all")).filter("all > 1").select("passage")
-    counted = (passages.join(repeated, "passage").groupBy("anchor", "span").agg(F.collect_list("first").alias("starts"))
-               .mapInArrow(partial(_run_batches, length=length), runs))
+    packed, blocks = "block int, passages binary", 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_block = lambda rows: rows.repartition("block").sortWithinPartitions("block")
+    passages = with_bytes(wanted.filter("crowded"), "anchor", "span").mapInArrow(partial(_passage_batches, length=length, blocks=blocks), packed)
+    repeated = by_block(passages).mapInArrow(partial(_repeated_batches, blocks=blocks), packed)
+    counted = by_block(repeated).mapInArrow(partial(_run_batches, length=length), runs)
     marked = indexed.unionAll(counted)
 
     end = F.when(F.col("repeats") > 1, F.col("start") + F.col("width") * F.col("repeats")).otherwise(F.col("start") + F.col("last"))
     marks = (spans.join(marked, ["anchor", "span"])
              .select("doc_key", "text_key", F.struct((F.col("start") + F.col("first")).alias("first"), end.alias("last")).alias("mark"))
-             .groupBy("doc_key", "text_key").agg(F.collect_list("mark").alias("marks")))
+             .groupBy("doc_key", "text_key").agg(F.collect_set("mark").alias("marks")))
     return (keyed.join(marks, ["doc_key", "text_key"], "left")
             .select(F.nullif("doc_key", F.lit(NO_ID)).alias("doc_id"), "text", "marks")
             .mapInArrow(partial(_cut_batches, length=length),

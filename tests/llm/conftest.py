@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, ids string, size string"
-
+from made_texts import words
 
-def words(seed: int, count: int) -> str:
-    """Made-up words, the same for the same seed."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 7))) for _ in range(count))
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, ids string, size string"
 
 
 @pytest.fixture(scope="session")

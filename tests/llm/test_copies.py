@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pitwatch.llm import exact_dedup, near_dedup, repeats
 from pitwatch.llm.graph import connected_components
 
+from made_texts import words
+
 
 def test_exact_copies(docs, no_docs, odd_texts):
     groups = defaultdict(list)
@@ -140,3 +142,11 @@ def test_full_hashes_are_rare(docs):
     """Only texts that agree in length and prefix are read to the end."""
     refined = exact_dedup.refine_candidates(docs)
     assert refined.filter(F.col("__full_hash").isNotNull()).count() == 9
+
+
+def test_many_equal_rows_without_an_id(spark):
+    """Each row loses its whole text, in time that grows with the rows."""
+    rows = [(None, words(40, 250))] * 10_000 + [(1, words(41, 250))]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.left > 0, r.removed) for r in got.select("doc_id", F.length("kept_bytes").alias("left"), F.size("removed").alias("removed")).collect()) == {
+        (None, False, 1): 10_000, (1, True, 0): 1}
