@@ -1,9 +1,10 @@
 """Mix sources to target weights by entropy balancing.
 
 Each source gets a target number of words.  The rates at which its documents are taken
-stay as close as possible, in relative entropy, to taking each once, while they meet two
-constraints: the source's target words and its target number of documents.  The optimum is
-an exponential tilt ``exp(a + b * length)``; ``a`` and ``b`` solve a smooth convex dual,
+stay as close as possible, in relative entropy, to taking each once, while they meet the
+target and no document is taken more than a given number of times.  The optimum is an
+exponential tilt ``exp(tilt * length)`` up to that number: a source that must grow repeats its
+long documents first, one that must shrink loses them first.  ``tilt`` solves a convex dual,
 found by Newton's method for all sources at once.  Rates then become whole copies.
 
 Documents enter the dual as a histogram of geometric length classes, so its size depends on
@@ -51,35 +52,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int)
         F.least("room", F.max("level").over(everyone) * F.col("weight")).alias("target"))
 
 
-def _newton_step(state: Column, classes: Column, documents: Column, tokens: Column) -> Column:
-    """One Newton step on the dual of a source; ``state`` holds ``a`` and ``b``.
+def _rate(tilt: Column, x: Column, max_copies: int) -> Column:
+    # Beyond the most copies the exponent doesn't matter, and must not overflow.
+    return F.least(F.exp(F.least(tilt * x, F.lit(50.0))), F.lit(float(max_copies)))
 
-    ``x`` is a class's mean length over the source's, so both constraints are of one scale.
+
+def _newton_step(state: Column, classes: Column, tokens: Column, max_copies: int) -> Column:
+    """One Newton step on the dual of a source; ``state`` holds the tilt and bounds around the best one.
+
+    ``x`` is a class's mean length over the source's, so the tilt is of the same scale everywhere.
+    Classes at the most copies don't change with the tilt and bend the dual, so a step that leaves
+    the bounds goes halfway between them instead.
     """
-    def add(acc: Column, c: Column) -> Column:
-        rate = c["n"] * F.exp(state["a"] + state["b"] * c["x"])
-        return F.struct((acc["s0"] + rate).alias("s0"), (acc["s1"] + rate * c["x"]).alias("s1"),
-                        (acc["s2"] + rate * c["x"] * c["x"]).alias("s2"))
+    tilt = state["tilt"]
 
-    zero = F.struct(*[F.lit(0.0).alias(name) for name in ("s0", "s1", "s2")])
+    def add(acc: Column, c: Column) -> Column:
+        rate = _rate(tilt, c["x"], max_copies)
+        bends = F.when(rate < max_copies, c["n"] * rate * c["x"] * c["x"]).otherwise(F.lit(0.0))
+        return F.struct((acc["sum"] + c["n"] * rate * c["x"]).alias("sum"), (acc["slope"] + bends).alias("slope"))
 
-    def solve(sums: Column) -> Column:
-        gap0, gap1 = documents - sums["s0"], tokens - sums["s1"]
-        ridge = sums["s2"] * (1 + 1e-9) + 1e-12  # documents of one length leave b open; this keeps it at 0
-        det = sums["s0"] * ridge - sums["s1"] * sums["s1"]
-        step_a = (ridge * gap0 - sums["s1"] * gap1) / det
-        step_b = (sums["s0"] * gap1 - sums["s1"] * gap0) / det
-        damp = F.least(F.lit(1.0), F.lit(2.0) / (F.abs(step_a) + F.abs(step_b) + 1e-12))
-        return F.struct((state["a"] + damp * step_a).alias("a"), (state["b"] + damp * step_b).alias("b"))
+    def step(acc: Column) -> Column:
+        gap = tokens - acc["sum"]
+        low, high = F.when(gap > 0, tilt).otherwise(state["low"]), F.when(gap < 0, tilt).otherwise(state["high"])
+        ahead = tilt + gap / (acc["slope"] + 1e-12)
+        return F.struct(F.when((ahead >= low) & (ahead <= high), ahead).otherwise((low + high) / 2).alias("tilt"), low.alias("low"), high.alias("high"))
 
-    return F.aggregate(classes, zero, add, solve)
+    return F.aggregate(classes, F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("slope")), add, step)
 
 
-def _whole_copies(classes: Column, state: Column, max_copies: int) -> Column:
+def _whole_copies(classes: Column, tilt: Column, max_copies: int) -> Column:
     """Copies of each length class, longest first; what rounding leaves goes to the next class."""
     def take(acc: Column, c: Column) -> Column:
-        rate = F.least(F.exp(state["a"] + state["b"] * c["x"]), F.lit(float(max_copies)))
-        wanted = rate * c["n"] + acc["rest"] / c["mean"]
+        wanted = _rate(tilt, c["x"], max_copies) * c["n"] + acc["rest"] / c["mean"]
         copies = F.greatest(F.lit(0.0), F.least(F.round(wanted), c["n"] * float(max_copies)))
         taken = F.struct(c["length_class"].alias("length_class"), c["n"].alias("n"), copies.cast("long").alias("copies"))
         return F.struct(((wanted - copies) * c["mean"]).alias("rest"),
@@ -90,7 +94,7 @@ def _whole_copies(classes: Column, state: Column, max_copies: int) -> Column:
     return F.aggregate(classes, start, take, lambda acc: acc["taken"])
 
 
-def copies_by_class(sizes: DataFrame, targets: DataFrame, max_copies: int, length_shift: float) -> DataFrame:
+def copies_by_class(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
     """Per source and length class: documents ``n`` and the whole ``copies`` to take of them all."""
     histogram = (
         sizes.filter("size > 0").groupBy("source", "length_class")
@@ -108,28 +112,27 @@ def copies_by_class(sizes: DataFrame, targets: DataFrame, max_copies: int, lengt
         per_source.join(targets, per_source["source"].eqNullSafe(targets["source"])).drop(targets["source"])
         .withColumn("source_mean", source_mean).withColumn("classes", scaled)
         .withColumn("dual", F.aggregate(
-            F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("b")),
-            lambda state, _: _newton_step(state, F.col("classes"), tokens / F.lit(length_shift), tokens)))
+            F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.struct(*[F.lit(x).alias(name) for x, name in ((0.0, "tilt"), (-50.0, "low"), (50.0, "high"))]),
+            lambda state, _: _newton_step(state, F.col("classes"), tokens, max_copies)))
     )
     return (
-        solved.select("source", F.explode(_whole_copies(F.col("classes"), F.col("dual"), max_copies)).alias("c"))
+        solved.select("source", F.explode(_whole_copies(F.col("classes"), F.col("dual.tilt"), max_copies)).alias("c"))
         .select("source", "c.*")
     )
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3,
-                length_shift: float = 1.0, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+                keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Each document with the ``copies`` that the mix takes, and the sizes behind them.
 
     Returns the columns ``keep``, then source, size (words), source_size, target and copies.
-    ``length_shift`` sets the mean document length of the mix over that of each source.
     Which documents of a length class get the extra copy depends on a hash of their id and
     text, so reruns agree.  A missing source is a source of its own; documents without words
     are neither needed nor harmful to a target and get one copy.  An empty table gives an
     empty result.
     """
     size = F.when(F.col("text").isNull(), F.lit(0).cast("long")).otherwise(count_words("text"))
-    draw = F.xxhash64("doc_id", F.substring("text", 1, 64))
+    draw = F.xxhash64("doc_id", "text")
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "mix")
     measured = (
         docs.select(*dict.fromkeys([*keep, "source"]), size.alias("size"), draw.alias("draw"))
@@ -140,7 +143,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
     measured.write.parquet(folder)
     sizes = spark.read.schema(measured.schema).parquet(folder)
     targets = source_targets(sizes, weights, max_copies)
-    plan = copies_by_class(sizes, targets, max_copies, length_shift)
+    plan = copies_by_class(sizes, targets, max_copies)
 
     # A document's rank in its class: those in earlier blocks, then its place in its own block.
     cell = ["source", "length_class"]

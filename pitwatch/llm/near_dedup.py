@@ -31,6 +31,8 @@ from pitwatch.session import new_run_dir
 #: Documents whose shingles are counted to find common ones; results do not depend on them.
 SAMPLE_DOCUMENTS = 16_000
 COMMON = 3
+#: Sets less alike than this may fall on both sides of the shares of common shingles in :func:`signatures`.
+LEAST_PERCENT = 67
 #: Signatures that a task gathers before it sends them on, about 32 MB.
 HELD_SIGNATURES = 2_000_000
 #: Documents in a block of the product, and columns multiplied at once.
@@ -247,7 +249,10 @@ def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     union or more; ``component_id`` is the least id that links lead to.  A-Z count as lower case.
     A text shorter than a shingle is one shingle; one without words, or missing, links with
     nothing.  Rows without an id get the component of a row with the same set, else none.
+    Below ``LEAST_PERCENT`` links could be lost, so such a ``percent`` is refused.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100, not {percent}")
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-copies")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     columns = "doc_id long, n_shingles long, set_key binary, set_id long"

@@ -84,6 +84,11 @@ def test_equal_sets_take_part_once(spark, monkeypatch):
     assert edges[0] == 1
 
 
+def test_unsafe_similarity_is_refused(docs):
+    with pytest.raises(ValueError):
+        near_dedup.link_near_copies(docs, 5, 50)
+
+
 def test_components(spark):
     chain = [(k, k + 1) for k in range(20)] + [(30, 31), (33, 31), (40, 40)]
     got = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
