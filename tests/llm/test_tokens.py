@@ -12,21 +12,25 @@ from tokenizers import Tokenizer
 from pitwatch.llm import bpe, packing, token_counts
 
 
-def test_encode_and_decode(docs, no_docs, odd_texts):
+@pytest.mark.parametrize("chunk_words", [bpe.CHUNK_WORDS, 50])
+def test_encode_and_decode(docs, no_docs, odd_texts, monkeypatch, chunk_words):
+    """Ids and texts are the library's, whether documents share a chunk or stand alone."""
+    monkeypatch.setattr(bpe, "CHUNK_WORDS", chunk_words)
     library = Tokenizer.from_file(bpe.default_vocabulary())
-    expected = [library.encode(text or "", add_special_tokens=False).ids for _, text in odd_texts]
-    got = bpe.decode_ids(bpe.encode_texts(docs)).select("ids", "decoded").collect()
-    assert [r.ids for r in got] == expected
-    assert [r.decoded for r in got] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
+    expected = []
+    for (doc_id, text), row in zip(odd_texts, docs.collect(), strict=True):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected.append((doc_id, row.lang, row.source, ids, library.decode(ids, skip_special_tokens=False)))
+    encoded = bpe.encode_texts(docs)
+    assert encoded.columns == [name for name in docs.columns if name not in ("text", "ids")] + ["ids"]
+    got = bpe.decode_ids(encoded).select("doc_id", "lang", "source", "ids", "decoded").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
     assert bpe.encode_texts(no_docs).count() == 0
 
 
-def test_table_starts_anew_when_full(monkeypatch):
-    monkeypatch.setattr(bpe, "TABLE_WORDS", 3)
-    table = bpe.WordTable(bpe.default_vocabulary())
-    text = b"one two three four five one two"
-    assert table.encode(text).tolist() == table.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-    assert len(table) <= 3
+def test_packed_numbers():
+    for numbers in ([], [0], [7, 2 ** 32 - 1, 0, 65_536]):
+        assert bpe.unpack(bpe.pack(np.array(numbers, np.uint32))).tolist() == numbers
 
 
 def test_packed_rows_hold_every_id_once(docs, no_docs, odd_texts):
