@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache, partial
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +33,9 @@ from pitwatch.session import new_run_dir
 
 #: A chunk ends with the document that brings it to so many distinct words (some 50 MB) or bytes of text.
 CHUNK_WORDS = 300_000
-CHUNK_BYTES = 64 << 20
+CHUNK_BYTES = 32 << 20
+#: Blocks of words for each task, which even out what the tasks get.
+BLOCKS_PER_TASK = 4
 #: Documents encoded or decoded at once, which bounds what a worker holds of them.
 ROWS = 1000
 
@@ -147,32 +150,18 @@ def _gather(numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: n
     return ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[numbers] - ends + long, long)]
 
 
-def _join_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with their ids; of each chunk the words' ids come first."""
-    def table() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of the chunk's words, and where those of each number lie."""
-        if not words:
-            return (np.zeros(0, np.int64),) * 3
-        numbers = np.concatenate([np.cumsum(unpack(row["numbers"]), dtype=np.int64) for row in words])
-        own = np.concatenate([unpack(row["lengths"]) for row in words]).astype(np.int64)
+def _join_chunk(docs: pa.Table, words: pa.Table) -> pa.Table:
+    """The documents of a chunk with their ids, from the ids of its words."""
+    starts = lengths = ids = np.zeros(0, np.int64)
+    if words.num_rows:
+        rows = words.to_pylist()
+        numbers = np.concatenate([np.cumsum(unpack(row["numbers"]), dtype=np.int64) for row in rows])
+        own = np.concatenate([unpack(row["lengths"]) for row in rows]).astype(np.int64)
         starts, lengths = np.empty_like(own), np.empty_like(own)
         starts[numbers], lengths[numbers] = np.cumsum(own) - own, own
-        return starts, lengths, np.concatenate([unpack(row["ids"]) for row in words]).astype(np.int32)
-
-    chunk, words, ready = None, [], None
-    for whole in batches:
-        for start in range(0, whole.num_rows, ROWS):
-            batch = whole.slice(start, ROWS)
-            is_doc, found = batch.column("ids").is_null(), []
-            for row in batch.drop_columns(["doc"]).to_pylist():
-                if row["chunk"] != chunk:
-                    chunk, words, ready = row["chunk"], [], None
-                if row["ids"] is not None:
-                    words.append(row)
-                    continue
-                ready = ready or table()
-                found.append(_gather(unpack(row["numbers"]), *ready))
-            yield pa.RecordBatch.from_arrays([batch.column("doc").filter(is_doc), as_lists(found, pa.int32())], ["doc", "ids"])
+        ids = np.concatenate([unpack(row["ids"]) for row in rows]).astype(np.int32)
+    found = [_gather(unpack(packed), starts, lengths, ids) for packed in docs.column("numbers").to_pylist()]
+    return pa.table({"doc": docs.column("doc"), "ids": as_lists(found, pa.int32())})
 
 
 def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -185,22 +174,25 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "encoded")
     kept = [name for name in docs.columns if name not in ("text", "ids")]
     rows = docs.select(F.monotonically_increasing_id().alias("place"), F.struct(F.lit(0).alias("__row"), *kept).alias("doc"), "text")
-    # Four blocks of words a task even out their sizes.
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = (T.StructType().add("chunk", "long").add("doc", rows.schema["doc"].dataType).add("block", "integer")
               .add("numbers", "binary").add("words", "binary"))
-    # Written once, as both the words and the documents must come from the same chunks.
-    rows.mapInArrow(partial(_number_batches, blocks=blocks), schema).write.parquet(folder)
-    numbered = spark.read.schema(schema).parquet(folder)
+    # Written once, as both the words and the documents must come from the same chunks; and in
+    # buckets, so that the documents stay where they are when their words' ids come back.
+    table = f"encoded_{uuid4().hex}"
+    (rows.mapInArrow(partial(_number_batches, blocks=BLOCKS_PER_TASK * tasks), schema)
+     .write.bucketBy(tasks, "chunk").option("path", folder).format("parquet").saveAsTable(table))
+    numbered = spark.table(table)
 
     words = (numbered.filter("block is not null").select("block", "chunk", "numbers", "words")
              .repartition("block").sortWithinPartitions("block")
              .mapInArrow(partial(_word_batches, vocabulary=vocabulary or default_vocabulary()),
                          "chunk long, numbers binary, lengths binary, ids binary"))
     texts = numbered.filter("block is null").select("chunk", "numbers", "doc")
-    joined = (texts.unionByName(words, allowMissingColumns=True)
-              .repartition("chunk").sortWithinPartitions("chunk", F.col("ids").isNull())
-              .mapInArrow(_join_batches, T.StructType([schema["doc"]]).add("ids", T.ArrayType(T.IntegerType()))))
+    joined = texts.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(
+        _join_chunk, T.StructType([texts.schema["doc"]]).add("ids", T.ArrayType(T.IntegerType())))
+    # The name has served its purpose; the files stay for the result to be read from.
+    spark.sql(f"DROP TABLE {table}")
     return joined.select(*[F.col("doc")[name].alias(name) for name in kept], "ids")
 
 
