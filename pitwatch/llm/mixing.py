@@ -141,7 +141,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
     )
     # Words are counted once; the steps below read only the columns that they need.
     measured.write.parquet(folder)
-    sizes = spark.read.schema(measured.schema).parquet(folder)
+    order = F.struct("block", "draw", "size", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    sizes = spark.read.schema(measured.schema).parquet(folder).withColumn("order", order)
     targets = source_targets(sizes, weights, max_copies)
     plan = copies_by_class(sizes, targets, max_copies)
 
@@ -150,19 +151,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
     blocks = sizes.filter("size > 0").groupBy(*cell, "block").count()
     earlier = F.sum("count").over(Window.partitionBy(*cell).orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = blocks.select(*cell, "block", F.coalesce(earlier, F.lit(0)).alias("earlier"))
-    offsets = (offsets.alias("o").join(plan.alias("p"), F.expr("o.source <=> p.source and o.length_class = p.length_class"))
-               .select(F.col("o.source").alias("of_source"), F.col("o.length_class").alias("of_class"),
-                       F.col("o.block").alias("of_block"), "earlier", "n", F.col("copies").alias("class_copies")))
-    place = F.row_number().over(Window.partitionBy(*cell, "block").orderBy("draw", "size"))
-    ranked = sizes.withColumn("place", place)
-    cells = F.expr("source <=> of_source and length_class = of_class and block = of_block")
-    each = F.floor(F.col("class_copies") / F.col("n"))
-    extra = F.col("earlier") + F.col("place") <= F.col("class_copies") - each * F.col("n")
-    copies = F.when(F.col("n").isNull(), F.lit(1)).otherwise(each + extra.cast("int")).cast("long")
-    taken = ranked.join(offsets, cells, "left").select(
+    each = F.floor(F.col("copies") / F.col("n"))
+    wanted = plan.select(*[F.col(name).alias(f"of_{name}") for name in cell], each.alias("each"), (F.col("copies") - each * F.col("n")).alias("extra"))
+    offsets = offsets.join(wanted, F.expr("source <=> of_source and length_class = of_length_class"))
+    offsets = offsets.select("of_source", "of_length_class", F.col("block").alias("of_block"), "earlier", "extra")
+    place = F.row_number().over(Window.partitionBy(*cell, "block").orderBy("order"))
+    ranked = sizes.filter("size > 0").select(*cell, "block", "order").withColumn("place", place)
+    last = (ranked.join(offsets, F.expr("source <=> of_source and length_class = of_length_class and block = of_block"))
+            .filter("earlier + place = extra").select(*cell, F.col("order").alias("last")))
+
+    # One row per class says how often its documents are taken and which is the last with one
+    # copy more, so the documents themselves stay where they are.
+    of_class = wanted.join(last, F.expr("source <=> of_source and length_class = of_length_class"), "left").select(
+        "of_source", "of_length_class", "each", "last")
+    extra = F.coalesce(F.col("order") <= F.col("last"), F.lit(False)).cast("int")
+    copies = F.when(F.col("each").isNull(), F.lit(1)).otherwise(F.col("each") + extra).cast("long")
+    taken = sizes.join(F.broadcast(of_class), F.expr("source <=> of_source and length_class = of_length_class"), "left").select(
         *dict.fromkeys([*keep, "source"]), "size", copies.alias("copies"))
     of = targets.select(F.col("source").alias("target_source"), "source_size", "target")
-    return taken.join(of, F.expr("source <=> target_source"), "left").drop("target_source")
+    return taken.join(F.broadcast(of), F.expr("source <=> target_source"), "left").drop("target_source")
 
 
 def repeat_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3) -> DataFrame:
