@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from pitwatch.llm.graph import connected_components
 from pitwatch.llm.shingles import mix, shingle_set
-from pitwatch.llm.text import text_key
 from pitwatch.session import new_run_dir
 
-#: Documents whose shingles are counted to find common ones; results do not depend on them.
-SAMPLE_DOCUMENTS = 16_000
+#: A shingle is common if it is in so many documents, or in this share of them; results do not depend on it.
 COMMON = 3
+COMMON_SHARE = 3 / 16_000
+#: Shingles that a task counts at once, about 32 MB.
+COUNTED_SHINGLES = 4_000_000
 #: Sets less alike than this may fall on both sides of the shares of common shingles in :func:`signatures`.
 LEAST_PERCENT = 67
 #: Signatures that a task gathers before it sends them on, about 32 MB.
@@ -117,10 +118,23 @@ def _profile_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[
                                           pa.array(map(_set_id, keys), pa.int64())], ["doc_id", "n_shingles", "set_key", "set_id"])
 
 
-def _shingle_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _count_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Shingles that several of the documents counted at once have, with the number of these."""
+    def count(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, documents = np.unique(np.concatenate(held), return_counts=True)
+        again = documents > 1
+        return pa.RecordBatch.from_arrays([pa.array(shingles[again].view(np.int64)), pa.array(documents[again])], ["shingle", "documents"])
+
+    held, size = [], 0
     for batch in batches:
         for text in _texts(batch):
-            yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text, words).view(np.int64))], ["shingle"])
+            held.append(shingle_set(text, words))
+            size += len(held[-1])
+            if size >= COUNTED_SHINGLES:
+                yield count(held)
+                held, size = [], 0
+    if held:
+        yield count(held)
 
 
 def _signature_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -231,15 +245,17 @@ def _link_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int) -
 
 
 def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of shingles that a bounded sample of the documents has several times.
+    """Sorted hashes of shingles that many of all documents have.
 
-    The greatest possible hash ends them, so a search never runs past the end.
+    Tasks count blocks of documents and leave out what a block has once, which is most; a common
+    shingle is in many blocks several times.  As documents are bounded in length, so is the
+    number of shingles that a fixed share of them can have.  The greatest possible hash ends
+    them, so a search never runs past the end.
     """
-    step = max(1, texts.count() // SAMPLE_DOCUMENTS)
-    sample = texts.filter(F.pmod(text_key("text"), F.lit(step)) == 0)
-    counted = sample.mapInArrow(partial(_shingle_batches, words=words), "shingle long").groupBy("shingle").count()
-    found = counted.filter(F.col("count") >= COMMON).toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
-    return np.append(np.sort(found), np.uint64(0xFFFFFFFFFFFFFFFF))
+    least = max(COMMON, int(COMMON_SHARE * texts.count()))
+    counted = texts.mapInArrow(partial(_count_batches, words=words), "shingle long, documents long")
+    found = counted.groupBy("shingle").agg(F.sum("documents").alias("documents")).filter(F.col("documents") >= least).select("shingle")
+    return np.append(np.sort(found.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)), np.uint64(0xFFFFFFFFFFFFFFFF))
 
 
 def link_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
