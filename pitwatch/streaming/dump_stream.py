@@ -1,10 +1,11 @@
 """Streaming upsert of export files into the current production table.
 
 Export files land as Parquet files of statement rows (one landed file per
-export file).  The stream reads one file per micro-batch, parses its
-production tuples and appends them to the current production table, which is
+export file).  The stream parses the production tuples of the files that have arrived
+and appends them to the current production table, which is
 read with the keyed-replace rule (latest exported_at wins, then the greater
-file_name).  Each append is one table commit that names its export files; a file
+file_name).  The files of a micro-batch are parsed and written together, but each is one
+table commit that names it; a file
 named by a commit is skipped, whether its batch is replayed after a stop or the
 file has landed again.  So a file costs its own rows, not the whole table; now and
 then the appended rows are folded into one row per shift.
@@ -12,7 +13,6 @@ then the appended rows are folded into one row per shift.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from pitwatch.sinks import tables
 from pitwatch.sinks.schemas import CURRENT_PRODUCTION
 from pitwatch.sources.sql_dump import parse_production_inserts
 
-#: Appends after which the table is folded into one row per shift.
+#: Appends after which the table is folded into one row per shift, if they are half of all.
 FOLD_AFTER = 100
 
 STATEMENT_SCHEMA = T.StructType([
@@ -34,19 +34,19 @@ STATEMENT_SCHEMA = T.StructType([
 ])
 
 
-def statement_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 1) -> DataFrame:
+def statement_stream(spark: SparkSession, landing_path: str, files_per_batch: int = 100) -> DataFrame:
     return (spark.readStream.schema(STATEMENT_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_path))
 
 
-def _run_id(file_names: Iterable[str]) -> str:
-    """Names of export files as the run id of their commit, joined by commas."""
-    return ",".join(quote(name, safe="").replace("~", "%7E") for name in file_names)
+def _run_id(file_name: str) -> str:
+    """Name of an export file as the run id of its commit."""
+    return quote(file_name, safe="").replace("~", "%7E")
 
 
 def applied_files(spark: SparkSession, table_dir: str) -> set[str]:
-    """Export files that the table holds."""
+    """Export files that the table holds; a commit may name several, joined by commas."""
     return {unquote(name) for run in tables.committed_runs(spark, table_dir) for name in run.split(",")}
 
 
@@ -61,10 +61,13 @@ def start_dump_upsert(stream: DataFrame, table_dir: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = {row["file_name"] for row in batch.select("file_name").distinct().collect()}
-        if new := sorted(landed - applied_files(spark, table_dir)):
+        applied = applied_files(spark, table_dir)
+        if new := sorted(landed - applied):
             tuples = parse_production_inserts(batch.where(F.col("file_name").isin(new)))
-            tables.append(tuples.select(*CURRENT_PRODUCTION.fieldNames()), table_dir, run_id=_run_id(new))
-            if len(tables.live_paths(spark, table_dir)) > FOLD_AFTER:
+            numbered = tuples.select(*CURRENT_PRODUCTION.fieldNames(), F.array_position(F.lit(new), F.col("file_name")).alias("export"))
+            tables.append_each(numbered, table_dir, "export", {at: _run_id(name) for at, name in enumerate(new, 1)})
+            # Waiting for half of all files keeps the rewritten rows in proportion to the appended ones.
+            if len(tables.live_paths(spark, table_dir)) > max(FOLD_AFTER, len(applied | landed) // 2):
                 fold(spark, table_dir)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
