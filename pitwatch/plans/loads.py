@@ -58,7 +58,8 @@ def audit_stages(i: Inputs) -> dict[str, DataFrame]:
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of each input stage and of the output of one metrics run."""
-    return L.stage_counts(audit_stages(Inputs(spark, base_dir)))
+    i = Inputs(spark, base_dir)
+    return run_audit(i, _line_stats(i))
 
 
 def _declared(metrics: DataFrame) -> DataFrame:
