@@ -185,9 +185,10 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
     line_stats = _line_stats(inputs)
     # Stages read by several outputs; all are per shift, per machine-day or
     # per day, so they stay small next to the sensor input.
-    shared = [inputs.current, inputs.dpq, inputs.machine_stats, inputs.weather]
+    # Each comes after what it is made from, which Spark then reads from memory.
+    shared = [inputs.tuples, inputs.current, inputs.dpq, inputs.machine_stats, inputs.weather]
     if line_stats is not None:
-        shared.append(line_stats)
+        shared.insert(0, line_stats)
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
