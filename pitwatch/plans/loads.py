@@ -174,14 +174,17 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
     mine-day metrics) are first written in full to fresh folders; only then
     are they committed, one marker per table, the metrics table last.  An
     error in any output therefore leaves every table as it was, and a run
-    stopped between the markers is finished by its restart, which commits
-    only what is missing; nothing is appended twice.  With no current
+    stopped once all is written is finished by its restart, which computes
+    nothing again and commits only what is missing; nothing is appended twice.  With no current
     production the run writes nothing.  Returns the run's rows in the
     metrics table.
     """
     spark = inputs.spark
     if run_id in tables.committed_runs(spark, folders.metrics):
         return run_rows(spark, folders.metrics, run_id)
+    if written := tables.recorded_staged(spark, folders.metrics, run_id):
+        tables.commit_staged(spark, written)
+        return run_rows(spark, folders.metrics, run_id)
     line_stats = _line_stats(inputs)
     # Stages read by several outputs; all are per shift, per machine-day or
     # per day, so they stay small next to the sensor input.
@@ -204,6 +207,7 @@ def run_metrics_job(inputs: Inputs, folders: RunFolders, run_id: str,
             audit = run_audit(inputs, line_stats).select("stage", "rows")
             staged.append(tables.stage_append(audit, folders.audit, run_id))
             staged.append(tables.stage_append(metrics, folders.metrics, run_id, sort_by=["date", "mine_id"]))
+            tables.record_staged(spark, folders.metrics, run_id, staged)
             tables.commit_staged(spark, staged)
     finally:
         for df in shared:
